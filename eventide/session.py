@@ -63,3 +63,34 @@ def build_session(
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per Spark context.
+
+    Jobs that run Python on the executors (sink clients in
+    ``foreachPartition``, pandas functions) need the package there.  When it
+    was not shipped with ``--py-files``, it is zipped into the checkpoint
+    root and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_eventide_shipped", False):
+        return
+    if "eventide" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        sc._eventide_shipped = True
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    target = tempfile.mkdtemp(prefix="eventide-pyfiles-")
+    archive = os.path.join(target, "eventide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    sc._eventide_shipped = True
