@@ -95,39 +95,60 @@ def csv_record(text, names: list[str], types: list[str]) -> dict[str, Column]:
 
 # ------------------------------------------------------------- payment JSON
 
-def payment_fields(v: Column) -> dict[str, Column]:
-    """Typed fields of a parsed JSON payment, each null unless it has the right JSON type.
-
-    ``v`` is the message parsed into a variant (``try_parse_json``).  A
-    payment is a JSON object with integer ``amount``, ``ruleId`` (both within
-    32 bits) and ``eventTime`` and string ``fromUid`` and ``toUid``.
-    ``is_payment`` is true when all five are present and well typed.  Every
-    field is checked against its JSON type, so ``"amount":"9"`` or ``5.0`` do
-    not pass as integers and a number does not pass as a user id.
+# JSON payment fields with the JSON type each must have and the Spark type it becomes.
+PAYMENT_JSON_FIELDS = [
+    ("amount", "amount", "BIGINT", "int"),
+    ("ruleId", "rule_id", "BIGINT", "int"),
+    ("eventTime", "event_ms", "BIGINT", "bigint"),
+    ("fromUid", "from_uid", "STRING", "string"),
+    ("toUid", "to_uid", "STRING", "string"),
+]
+
+
+def typed_variant(v: Column, json_kind: str, spark_type: str) -> Column:
+    """The value of variant ``v`` as ``spark_type`` when its JSON type is ``json_kind``, else null.
+
+    Integers within 64 bits have the kind ``BIGINT``; a value out of range
+    for ``spark_type`` gives null.
     """
-    def typed(path, json_kind, spark_type):
-        kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-        return F.when(kind == json_kind, F.try_variant_get(v, path, spark_type))
-
-    fields = {
-        "amount": typed("$.amount", "BIGINT", "int"),
-        "rule_id": typed("$.ruleId", "BIGINT", "int"),
-        "event_ms": typed("$.eventTime", "BIGINT", "bigint"),
-        "from_uid": typed("$.fromUid", "STRING", "string"),
-        "to_uid": typed("$.toUid", "STRING", "string"),
-    }
-    ok = F.lit(True)
-    for c in fields.values():
-        ok = ok & c.isNotNull()
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    fields["is_payment"] = F.coalesce(is_object & ok, F.lit(False))
-    return fields
+    return F.when(F.schema_of_variant(v) == json_kind, F.try_variant_get(v, "$", spark_type))
+
+
+def with_json_fields(df, text, fields: list[tuple[str, str, str, str]], prefix: str = "_j"):
+    """Parse ``text`` once and add one typed column per ``(json_name, name, json_kind, spark_type)``.
+
+    ``from_json`` with variant-typed fields reads the text in one streaming
+    pass and keeps each field's own JSON value, whose type is then checked;
+    a field of another type or an absent field gives null.  Adds
+    ``<prefix>_object``: true when the text is a JSON object.
+    """
+    schema = ", ".join(f"`{j}` VARIANT" for j, _, _, _ in fields) + ", `_corrupt` STRING"
+    parsed = F.from_json(col_of(text), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    df = df.withColumn(prefix, parsed)
+    is_object = (
+        F.col(prefix).isNotNull()
+        & F.col(f"{prefix}._corrupt").isNull()
+        & F.ltrim(col_of(text)).startswith("{")
+    )
+    cols = {name: typed_variant(F.col(f"{prefix}.`{j}`"), kind, typ) for j, name, kind, typ in fields}
+    cols[f"{prefix}_object"] = F.coalesce(is_object, F.lit(False))
+    return df.withColumns(cols).drop(prefix)
 
 
 def with_payment_fields(df, value="value"):
-    """Add the typed payment columns and ``is_payment``; the JSON is parsed once."""
-    parsed = df.withColumn("_payment_json", F.try_parse_json(col_of(value)))
-    return parsed.withColumns(payment_fields(F.col("_payment_json"))).drop("_payment_json")
+    """Add the typed payment columns and ``is_payment``.
+
+    A payment is a JSON object with integer ``amount``, ``ruleId`` (both
+    within 32 bits) and ``eventTime`` and string ``fromUid`` and ``toUid``,
+    none null.  Every field is checked against its JSON type, so
+    ``"amount":"9"`` or ``5.0`` do not pass as integers and a number does not
+    pass as a user id.
+    """
+    out = with_json_fields(df, value, PAYMENT_JSON_FIELDS, "_pay")
+    ok = F.col("_pay_object")
+    for _, name, _, _ in PAYMENT_JSON_FIELDS:
+        ok = ok & F.col(name).isNotNull()
+    return out.withColumn("is_payment", F.coalesce(ok, F.lit(False))).drop("_pay_object")
 
 
 def payments(messages, value="value"):
@@ -210,30 +231,18 @@ def with_log_payload(df, line="line", require_end: bool = True):
     Adds ``payload_ok`` (the payload is a JSON object) and one column per
     payload field, each the field's JSON string value or null.
     """
-    line_json = F.try_parse_json(col_of(line))
-    df = df.withColumn("_log_json", line_json)
-    v = F.col("_log_json")
-    content_kind = F.schema_of_variant(F.variant_get(v, "$.content", "variant"))
-    content = F.when(
-        F.schema_of_variant(v).startswith("OBJECT") & (content_kind == "STRING"),
-        F.try_variant_get(v, "$.content", "string"),
-    )
-    df = df.withColumn("_log_content", content).drop("_log_json")
+    df = with_json_fields(df, line, [("content", "_log_content", "STRING", "string")], "_line")
     c = F.col("_log_content")
     start = F.instr(c, REQUEST_MARKER)
     tail = F.when(start > 0, F.expr(f"substr(_log_content, instr(_log_content, '{REQUEST_MARKER}') + {len(REQUEST_MARKER)})"))
-    df = df.withColumn("_log_tail", tail)
+    df = df.withColumn("_log_tail", F.when(F.col("_line_object"), tail))
     end = F.instr(F.col("_log_tail"), RESPONSE_MARKER)
     cut = F.expr("substr(_log_tail, 1, instr(_log_tail, '%s') - 1)" % RESPONSE_MARKER)
     payload = F.when(end > 0, cut)
     if not require_end:
         payload = payload.otherwise(F.col("_log_tail"))
-    df = df.withColumn("_log_payload", F.try_parse_json(payload))
-    p = F.col("_log_payload")
-    ok = F.coalesce(F.schema_of_variant(p).startswith("OBJECT"), F.lit(False))
-    out = {"payload_ok": ok}
-    for json_name, out_name in LOG_FIELDS:
-        path = f"$.{json_name}"
-        kind = F.schema_of_variant(F.variant_get(p, path, "variant"))
-        out[out_name] = F.when(ok & (kind == "STRING"), F.try_variant_get(p, path, "string"))
-    return df.withColumns(out).drop("_log_content", "_log_tail", "_log_payload")
+    df = df.withColumn("_log_payload", payload)
+    fields = [(j, o, "STRING", "string") for j, o in LOG_FIELDS]
+    df = with_json_fields(df, "_log_payload", fields, "_payload")
+    df = df.withColumn("payload_ok", F.col("_payload_object") & F.col("_log_payload").isNotNull())
+    return df.drop("_log_content", "_log_tail", "_log_payload", "_payload_object", "_line_object")

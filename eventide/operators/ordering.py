@@ -47,12 +47,12 @@ def block_width(df: DataFrame, position: str, minimum: int = 4096) -> int:
 
 def position_blocks(position: str, width: int) -> list[Column]:
     """Block columns for a single numeric arrival position."""
-    return [F.floor(F.col(position) / F.lit(width)).cast("bigint")]
+    return [F.expr(f"`{position}` div {int(width)}")]
 
 
 def file_blocks(file_col: str, line_col: str, width: int = 4096) -> list[Column]:
     """Block columns for arrival order ``(file, line)``: a file is cut into blocks of lines."""
-    return [F.col(file_col), F.floor(F.col(line_col) / F.lit(width)).cast("bigint")]
+    return [F.col(file_col), F.expr(f"`{line_col}` div {int(width)}")]
 
 
 def earlier_max(

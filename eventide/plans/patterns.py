@@ -33,9 +33,13 @@ def behaviours() -> dict:
     return {"pv": b == "pv", "buy": b == "buy", "cart": b == "cart", "fav": b == "fav"}
 
 
-def action_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = read_table(spark, data_dir, "user_actions").select("seq", "user_id", "behavior", "ts")
-    return pattern_frame(actions, KEY, "ts", "seq", behaviours())
+def action_frame(actions: DataFrame) -> DataFrame:
+    """Ranked actions: ``ord`` and per-behaviour counts ``n_pv``, ``n_buy``, ``n_cart``, ``n_fav``."""
+    return pattern_frame(actions.select("seq", "user_id", "behavior", "ts"), KEY, "ts", "seq", behaviours())
+
+
+def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "user_actions")
 
 
 # Ranked actions in DuckDB, shared by the SQL below.
@@ -51,9 +55,9 @@ f AS (SELECT user_id, seq, ts, behavior,
 """
 
 
-def pattern_not_next(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_next_matches(actions: DataFrame) -> DataFrame:
     """Page views whose next action by the same user exists and is not a page view."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     n = next_rows(f, KEY, ["seq", "is_pv"])
     return n.where(F.col("is_pv") & ~F.col("next_is_pv")).select(
         KEY, F.col("seq").alias("x_seq"), F.col("next_seq")
@@ -66,9 +70,9 @@ WHERE a.behavior = 'pv' AND b.behavior IS DISTINCT FROM 'pv'
 """
 
 
-def pattern_times(spark: SparkSession, data_dir: str, times: int = 3) -> DataFrame:
+def times_matches(actions: DataFrame, times: int = 3) -> DataFrame:
     """Each page view with the same user's next ``times - 1`` page views, other actions skipped."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     out = f.where("is_pv").select(KEY, "n_pv", F.col("seq").alias("seq1"))
     for k in range(1, times):
         right = _side(f, KEY, f"x{k}", ["n_pv", "seq"], F.col("is_pv"))
@@ -86,9 +90,9 @@ JOIN x c ON c.user_id = a.user_id AND c.n_pv = a.n_pv + 2
 """
 
 
-def pattern_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
+def followed_by_matches(actions: DataFrame) -> DataFrame:
     """Each page view with the first later purchase by the same user."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     m = first_after(f, f.where("is_pv"), KEY, "buy", ["seq"], "c")
     return m.select(KEY, F.col("seq").alias("x_seq"), "c_seq")
 
@@ -99,9 +103,9 @@ ON c.user_id = x.user_id AND c.behavior = 'buy' AND c.n_buy = x.n_buy + 1 WHERE
 """
 
 
-def pattern_next_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_times_matches(actions: DataFrame) -> DataFrame:
     """A page view directly followed by a purchase, with the user's next purchase after that."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     n = next_rows(f, KEY, ["seq", "is_buy", "n_buy"]).where(F.col("is_pv") & F.col("next_is_buy"))
     right = _side(f, KEY, "c2", ["n_buy", "seq"], F.col("is_buy"))
     m = attach(n, KEY, F.col("next_n_buy") + 1, right, "c2", "n_buy")
@@ -148,9 +152,9 @@ WHERE p.behavior = 'pv' AND b.behavior = 'buy'
 """
 
 
-def pattern_repeat_until(spark: SparkSession, data_dir: str, within_ms: int = WITHIN_30_MIN) -> DataFrame:
+def repeat_until_matches(actions: DataFrame, within_ms: int = WITHIN_30_MIN) -> DataFrame:
     """Every run of page views (other actions skipped) not crossing a purchase, spanning under ``within_ms``."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     x = f.where("is_pv").select(KEY, "seq", "ts", "n_pv", "n_buy")
     j = x.select(*[F.col(c).alias(f"j_{c}") for c in x.columns])
     cond = (F.col("j_n_buy") == F.col("n_buy")) & (F.col("j_n_pv") >= F.col("n_pv"))
@@ -174,9 +178,9 @@ FROM p
 """
 
 
-def pattern_next_repeat_until(spark: SparkSession, data_dir: str, within_ms: int = WITHIN_30_MIN) -> DataFrame:
+def next_repeat_until_matches(actions: DataFrame, within_ms: int = WITHIN_30_MIN) -> DataFrame:
     """A page view directly followed by a cart add, with each prefix of the cart adds before the next purchase."""
-    f = action_frame(spark, data_dir)
+    f = action_frame(actions)
     x = next_rows(f, KEY, ["is_cart", "n_cart", "n_buy"]).where(F.col("is_pv") & F.col("next_is_cart"))
     x = x.select(KEY, "seq", "ts", "next_n_cart", "next_n_buy")
     a = f.where("is_cart").select(
@@ -205,8 +209,9 @@ FROM p
 """
 
 
-def _repeat_between(spark, data_dir, consecutive: bool, within_ms: int = WITHIN_30_MIN) -> DataFrame:
-    f = action_frame(spark, data_dir)
+def repeat_between_matches(actions: DataFrame, consecutive: bool = False, within_ms: int = WITHIN_30_MIN) -> DataFrame:
+    """A purchase, each prefix of the later cart adds (adjacent ones only with ``consecutive``), then the first favourite after it."""
+    f = action_frame(actions)
     c = f.where("is_buy").select(KEY, "seq", "ts", "n_cart")
     adds = first_after(f, f.where("is_cart"), KEY, "fav", ["seq", "ts"], "b", how="left")
     a = adds.select(
@@ -230,12 +235,12 @@ def _repeat_between(spark, data_dir, consecutive: bool, within_ms: int = WITHIN_
 
 def pattern_repeat_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """A purchase, each prefix of the later cart adds, then the first favourite after it, within 30 min."""
-    return _repeat_between(spark, data_dir, consecutive=False)
+    return repeat_between_matches(read_actions(spark, data_dir), consecutive=False)
 
 
 def pattern_repeat_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`pattern_repeat_between`, with the cart adds adjacent to each other."""
-    return _repeat_between(spark, data_dir, consecutive=True)
+    return repeat_between_matches(read_actions(spark, data_dir), consecutive=True)
 
 
 def _repeat_between_sql(consecutive: bool) -> str:
@@ -258,3 +263,28 @@ WHERE b.ts - l.c_ts < 1800000
 
 PATTERN_REPEAT_BETWEEN_SQL = _repeat_between_sql(False)
 PATTERN_REPEAT_CONSECUTIVE_SQL = _repeat_between_sql(True)
+
+
+def pattern_not_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views whose next action by the same user exists and is not a page view."""
+    return not_next_matches(read_actions(spark, data_dir))
+
+def pattern_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view with the same user's next ``times - 1`` page views, other actions skipped."""
+    return times_matches(read_actions(spark, data_dir))
+
+def pattern_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view with the first later purchase by the same user."""
+    return followed_by_matches(read_actions(spark, data_dir))
+
+def pattern_next_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page view directly followed by a purchase, with the user's next purchase after that."""
+    return next_times_matches(read_actions(spark, data_dir))
+
+def pattern_repeat_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of page views (other actions skipped) not crossing a purchase, spanning under ``within_ms``."""
+    return repeat_until_matches(read_actions(spark, data_dir))
+
+def pattern_next_repeat_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page view directly followed by a cart add, with each prefix of the cart adds before the next purchase."""
+    return next_repeat_until_matches(read_actions(spark, data_dir))

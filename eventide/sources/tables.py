@@ -27,8 +27,23 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are task slots.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which then also runs all per-row parsing.  Only in that case the rows are
+    dealt round-robin over the slots; a large input already has at least as
+    many splits as slots and is left alone.  Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one event table from ``data_dir`` with its declared schema."""
     use_utc(spark)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(path))
