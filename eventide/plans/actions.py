@@ -27,26 +27,40 @@ def _with_watermark(actions: DataFrame, delay_ms: int) -> DataFrame:
     return arrival_watermark(actions, "ts", ["seq"], position_blocks("seq", width), delay_ms)
 
 
-def hot_items(
+def sliding_buy_counts(
     actions: DataFrame,
     size_ms: int = 3_600_000,
     slide_ms: int = 300_000,
     delay_ms: int = 10_000,
-    n: int = 3,
 ) -> DataFrame:
-    """Top ``n`` bought items per sliding window, as each window closes.
+    """Buys per item and sliding window, as each window closes.
 
     A buy is a row whose behaviour contains ``buy`` (case-sensitive).  Every
     row with an event time moves the watermark; a buy counts in a window only
-    if the window had not closed when the buy arrived.  Items are ranked by
-    buy count, then item id.
+    if the window had not closed when the buy arrived.  The count is a
+    partial aggregate before the shuffle on ``(window_end_ms, item_id)``.
     """
     timed = actions.select("seq", "ts", "item_id", "behavior").where(F.col("ts").isNotNull())
     timed = _with_watermark(timed, delay_ms)
     buys = timed.where(F.col("behavior").contains("buy") & F.col("item_id").isNotNull())
     windows = with_sliding_windows(buys, "ts", size_ms, slide_ms)
     kept = windows.where(accepted_by_watermark("wm", "window_end_ms"))
-    counts = kept.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("buy_count"))
+    return kept.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("buy_count"))
+
+
+def hot_items(
+    actions: DataFrame,
+    size_ms: int = 3_600_000,
+    slide_ms: int = 300_000,
+    delay_ms: int = 10_000,
+    n: int = 3,
+) -> DataFrame:
+    """Top ``n`` bought items per sliding window, as each window closes.
+
+    Items are ranked by buy count, then item id, over the counts of
+    :func:`sliding_buy_counts`.
+    """
+    counts = sliding_buy_counts(actions, size_ms, slide_ms, delay_ms)
     ranked = top_n(counts, ["window_end_ms"], [F.desc("buy_count"), F.asc("item_id")], n)
     return ranked.select(
         event_time("window_end_ms").alias("window_end"),
@@ -73,6 +87,28 @@ SELECT epoch_ms(wend) AS window_end, rk::INTEGER AS rank, item_id, c AS buy_coun
 """
 
 
+def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buys per item over each sliding hour, sliding every five minutes, as each window closes."""
+    counts = sliding_buy_counts(read_table(spark, data_dir, "user_actions"))
+    return counts.select(
+        event_time(F.col("window_end_ms") - F.lit(3_600_000)).alias("window_start"),
+        event_time("window_end_ms").alias("window_end"),
+        "item_id",
+        "buy_count",
+    )
+
+
+SLIDING_ITEM_COUNTS_SQL = """
+WITH a AS (SELECT seq, ts, item_id, behavior FROM user_actions WHERE ts IS NOT NULL),
+w AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm FROM a),
+b AS (SELECT w.*, (ts // 300000 + r.n) * 300000 AS wend
+      FROM w, range(1, 13) r(n)
+      WHERE contains(behavior, 'buy') AND item_id IS NOT NULL)
+SELECT epoch_ms(wend - 3600000) AS window_start, epoch_ms(wend) AS window_end, item_id, count(*) AS buy_count
+FROM b WHERE wm IS NULL OR wm < wend - 1 GROUP BY wend, item_id
+"""
+
+
 def label_lateness(
     actions: DataFrame, size_ms: int = 5_000, delay_ms: int = 10, lateness_ms: int = 5_000
 ) -> DataFrame:

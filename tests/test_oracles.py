@@ -8,7 +8,7 @@ from eventide.plans import actions, delivery, logins, logs, orders, patterns, pa
 from oracle import compare
 
 JOBS = [
-    (actions, "hot_items_top3"), (actions, "late_action_routing"), (actions, "late_window_counts"),
+    (actions, "hot_items_top3"), (actions, "sliding_item_counts"), (actions, "late_action_routing"), (actions, "late_window_counts"),
     (actions, "replicate_rows"),
     (sensors, "ingest_sensor_delimited"), (sensors, "default_blank_values"), (sensors, "route_outputs"),
     (sensors, "sensor_filter_like"), (sensors, "sensor_filter_compound"), (sensors, "tumbling_first"),
