@@ -40,9 +40,12 @@ def sliding_buy_counts(
     if the window had not closed when the buy arrived.  The count is a
     partial aggregate before the shuffle on ``(window_end_ms, item_id)``.
     """
-    timed = actions.select("seq", "ts", "item_id", "behavior").where(F.col("ts").isNotNull())
+    # every row moves the watermark, so all rows are scanned; only a flag of
+    # whether the row is a buy travels with them through the arrival-order shuffle
+    is_buy = F.coalesce(F.col("behavior").contains("buy") & F.col("item_id").isNotNull(), F.lit(False))
+    timed = actions.select("seq", "ts", "item_id", is_buy.alias("is_buy")).where(F.col("ts").isNotNull())
     timed = _with_watermark(timed, delay_ms)
-    buys = timed.where(F.col("behavior").contains("buy") & F.col("item_id").isNotNull())
+    buys = timed.where("is_buy")
     windows = with_sliding_windows(buys, "ts", size_ms, slide_ms)
     kept = windows.where(accepted_by_watermark("wm", "window_end_ms"))
     return kept.groupBy("window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("buy_count"))
