@@ -98,7 +98,9 @@ def format_times(logins: DataFrame, configs: DataFrame, key: int = 1) -> DataFra
         "cfg_key", F.lit(key).cast("bigint")
     )
     table = configs.select("cfg_key", "received_at", "valid_to", "pattern")
-    joined = as_of_join(timed, table, "cfg_key", timed["login_time"], "received_at")
+    # every login shares the one config key, so a hash join would compare each
+    # login with every version; the ordered scan finds the version in one pass
+    joined = as_of_join(timed, table, "cfg_key", timed["login_time"], "received_at", method="scan")
     return joined.select("seq", "pattern", F.expr("date_format(login_time, pattern)").alias("formatted"))
 
 
