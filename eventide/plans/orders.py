@@ -82,33 +82,69 @@ def receipt_matches(pay_ts: Column, receipt_ts: Column) -> Column:
     return (d >= -RECEIPT_EARLY_SEC) & (d <= RECEIPT_LATE_SEC)
 
 
-def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Match payments to receipts by transaction id within -3 s..+5 s.
-
-    Rows equal in ``(tx_id, ts_sec)`` count once per side.  One full outer
-    join on the id with the time condition gives every matching pair
-    (``matched``) and every row of either side that matched nothing
-    (``pay_only``, ``receipt_only``).  Both sides are shuffled once on the id.
+def receipt_pairs(p: DataFrame, r: DataFrame) -> DataFrame:
+    """Every matching ``(tx_id, pay_sec, receipt_sec)`` of distinct pays ``p`` and receipts ``r``.
+
+    ``p`` has ``tx_id, pay_sec`` and ``r`` has ``r_tx, receipt_sec``, each
+    without repeated rows.  The join key is the id together with a time
+    bucket as wide as the match span: a receipt falls in one bucket and a
+    pay reaches at most two, so one busy id is spread over its buckets, and
+    a bucket holds at most a few distinct seconds of each side.
     """
+    width = RECEIPT_EARLY_SEC + RECEIPT_LATE_SEC + 1
+    first = F.floor((F.col("pay_sec") - F.lit(RECEIPT_EARLY_SEC)) / F.lit(width))
+    last = F.floor((F.col("pay_sec") + F.lit(RECEIPT_LATE_SEC)) / F.lit(width))
+    pb = p.withColumn("_bkt", F.explode(F.sequence(first, last)))
+    rb = r.withColumn("_rbkt", F.floor(F.col("receipt_sec") / F.lit(width)))
+    cond = (
+        (pb["tx_id"] == rb["r_tx"])
+        & (pb["_bkt"] == rb["_rbkt"])
+        & receipt_matches(pb["pay_sec"], rb["receipt_sec"])
+    )
+    return pb.join(rb, cond).select("tx_id", "pay_sec", "receipt_sec")
+
+
+def _distinct_sides(pays: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = pays.select("tx_id", F.col("ts_sec").alias("pay_sec")).dropDuplicates()
     r = (
         receipts.where(F.col("ts_sec").isNotNull())
         .select(F.col("tx_id").alias("r_tx"), F.col("ts_sec").alias("receipt_sec"))
         .dropDuplicates()
     )
-    cond = (p["tx_id"] == r["r_tx"]) & receipt_matches(p["pay_sec"], r["receipt_sec"])
-    j = p.join(r, cond, "full_outer")
-    status = (
-        F.when(F.col("pay_sec").isNull(), F.lit("receipt_only"))
-        .when(F.col("receipt_sec").isNull(), F.lit("pay_only"))
-        .otherwise(F.lit("matched"))
+    return p, r
+
+
+def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Match payments to receipts by transaction id within -3 s..+5 s.
+
+    Rows equal in ``(tx_id, ts_sec)`` count once per side.  Every matching
+    pair is ``matched`` (:func:`receipt_pairs`); a row of either side that
+    matched nothing is ``pay_only`` or ``receipt_only``, found by an anti
+    join on ``(tx_id, second)``.  No join is keyed on the id alone, so an
+    id shared by a large share of the rows does not gather them in one task.
+    """
+    p, r = _distinct_sides(pays, receipts)
+    pairs = receipt_pairs(p, r)
+    matched = pairs.select(
+        "tx_id",
+        F.lit("matched").alias("status"),
+        F.timestamp_seconds("pay_sec").alias("pay_ts"),
+        F.timestamp_seconds("receipt_sec").alias("receipt_ts"),
     )
-    return j.select(
-        F.coalesce("tx_id", "r_tx").alias("tx_id"),
-        status.alias("status"),
+    pay_only = p.join(pairs.select("tx_id", "pay_sec"), ["tx_id", "pay_sec"], "left_anti").select(
+        "tx_id",
+        F.lit("pay_only").alias("status"),
         F.timestamp_seconds("pay_sec").alias("pay_ts"),
+        F.lit(None).cast("timestamp").alias("receipt_ts"),
+    )
+    seen = pairs.select(F.col("tx_id").alias("r_tx"), "receipt_sec")
+    receipt_only = r.join(seen, ["r_tx", "receipt_sec"], "left_anti").select(
+        F.col("r_tx").alias("tx_id"),
+        F.lit("receipt_only").alias("status"),
+        F.lit(None).cast("timestamp").alias("pay_ts"),
         F.timestamp_seconds("receipt_sec").alias("receipt_ts"),
     )
+    return matched.unionByName(pay_only).unionByName(receipt_only)
 
 
 def reconciliation_outputs(reconciled: DataFrame) -> dict[str, DataFrame]:
@@ -145,14 +181,10 @@ def payment_audit(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     status = order_status(events)
     pays = counted_pays(events).select("order_id", "tx_id", F.col("ts_sec").alias("pay_sec"))
-    r = (
-        receipts.where(F.col("ts_sec").isNotNull())
-        .select(F.col("tx_id").alias("r_tx"), F.col("ts_sec").alias("receipt_sec"))
-        .dropDuplicates()
-    )
-    cond = (pays["tx_id"] == r["r_tx"]) & receipt_matches(pays["pay_sec"], r["receipt_sec"])
-    flagged = pays.join(r, cond, "left").groupBy("order_id").agg(
-        F.max(F.col("r_tx").isNotNull()).alias("receipt_confirmed")
+    p, r = _distinct_sides(counted_pays(events), receipts)
+    confirmed = receipt_pairs(p, r).select("tx_id", "pay_sec").dropDuplicates().withColumn("_hit", F.lit(True))
+    flagged = pays.join(confirmed, ["tx_id", "pay_sec"], "left").groupBy("order_id").agg(
+        F.max(F.coalesce(F.col("_hit"), F.lit(False))).alias("receipt_confirmed")
     )
     return status.join(flagged, "order_id", "left")
 

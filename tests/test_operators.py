@@ -53,3 +53,31 @@ def test_as_of_join_matches_brute_force(spark, seed, how, method):
     got = {(r.eid, r.label) for r in joined.select("eid", "label").collect()}
     assert joined.count() == len(got)
     assert got == _brute(events, vers, how)
+
+
+def test_reconcile_matches_brute_force_with_a_hot_id(spark):
+    from eventide.plans import orders
+
+    rnd = random.Random(3)
+    ids = ["hot"] * 6 + ["a", "b", "c", None]
+    pays = [(i, "pay", rnd.choice(ids), rnd.randrange(0, 120)) for i in range(300)]
+    receipts = [(rnd.choice(ids), "x", rnd.randrange(-10, 130)) for _ in range(300)]
+    p = spark.createDataFrame(pays, "order_id long, event_type string, tx_id string, ts_sec long")
+    r = spark.createDataFrame(receipts, "tx_id string, provider string, ts_sec long")
+    got = [(x.tx_id, x.status, x.pay_ts, x.receipt_ts) for x in orders.reconcile(p, r).collect()]
+
+    ps = {(t, s) for _, _, t, s in pays}
+    rs = {(t, s) for t, _, s in receipts}
+    pairs = {(pt, a, b) for pt, a in ps for rt, b in rs if pt is not None and pt == rt and -3 <= b - a <= 5}
+
+    def ts(s):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
+
+    want = [(t, "matched", ts(a), ts(b)) for t, a, b in pairs]
+    want += [(t, "pay_only", ts(a), None) for t, a in ps if not any(x[0] == t and x[1] == a for x in pairs)]
+    want += [(t, "receipt_only", None, ts(b)) for t, b in rs if not any(x[0] == t and x[2] == b for x in pairs)]
+
+    def key(row):
+        return tuple((v is None, v) for v in row)
+
+    assert sorted(got, key=key) == sorted(want, key=key)
