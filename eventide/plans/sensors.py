@@ -7,7 +7,7 @@ integer temperature and epoch-ms time (:func:`eventide.functions.parsing.sensor_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import sensor_readings, to_int, trim_ws, with_sensor_fields, field
@@ -142,11 +142,27 @@ def _windowed(spark, data_dir, size_ms=5_000):
     return with_tumbling_window(readings(spark, data_dir), "ts", size_ms)
 
 
+def window_reduction(kind: str) -> Column:
+    """The reading a per-device window keeps, as a ``(temperature, ts)`` struct.
+
+    ``first`` and ``last`` are by arrival; ``max_by`` is the hottest, the
+    later arrival winning ties.  The same aggregate serves the batch jobs
+    and the streaming form in :mod:`eventide.streaming.windows`.
+    """
+    reading = F.struct("temperature", "ts")
+    if kind == "first":
+        return F.min_by(reading, F.struct(*ARRIVAL))
+    if kind == "last":
+        return F.max_by(reading, F.struct(*ARRIVAL))
+    if kind == "max_by":
+        return F.max_by(reading, F.struct("temperature", *ARRIVAL))
+    raise ValueError(f"unknown reduction {kind!r}")
+
+
 def tumbling_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-arriving reading per device and five-second window."""
     w = _windowed(spark, data_dir)
-    first = F.min_by(F.struct("temperature", "ts"), F.struct(*ARRIVAL))
-    out = w.groupBy("device_id", "window_start_ms").agg(first.alias("r"))
+    out = w.groupBy("device_id", "window_start_ms").agg(window_reduction("first").alias("r"))
     return out.select("device_id", event_time("window_start_ms").alias("window_start"), "r.temperature", "r.ts")
 
 
@@ -161,8 +177,8 @@ SELECT device_id, epoch_ms(ws) AS window_start, temperature, ts FROM k WHERE rn
 def tumbling_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature of the last-arriving reading per device and five-second window."""
     w = _windowed(spark, data_dir)
-    last = F.max_by("temperature", F.struct(*ARRIVAL))
-    out = w.groupBy("device_id", "window_start_ms").agg(last.alias("temperature"))
+    out = w.groupBy("device_id", "window_start_ms").agg(window_reduction("last").alias("r"))
+    out = out.withColumn("temperature", F.col("r.temperature"))
     return out.select("device_id", event_time("window_start_ms").alias("window_start"), "temperature")
 
 
@@ -177,8 +193,7 @@ SELECT device_id, epoch_ms(ws) AS window_start, temperature FROM k WHERE rn = 1
 def tumbling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hottest reading per device and five-second window; the later arrival wins ties."""
     w = _windowed(spark, data_dir)
-    hottest = F.max_by(F.struct("temperature", "ts"), F.struct("temperature", *ARRIVAL))
-    out = w.groupBy("device_id", "window_start_ms").agg(hottest.alias("r"))
+    out = w.groupBy("device_id", "window_start_ms").agg(window_reduction("max_by").alias("r"))
     return out.select("device_id", event_time("window_start_ms").alias("window_start"), "r.temperature", "r.ts")
 
 

@@ -135,3 +135,58 @@ def test_payer_totals_survive_restart(spark, data_root, tmp_path):
     got = read_jdbc(spark, url, "TOTALS").select("payer", "payments", "total")
     want = payments.payer_totals(payments.payments(messages))
     assert _rows(got) == _rows(want)
+
+
+def _replay(spark, df, folder, parts=3):
+    """Write ``df`` as ``parts`` folders of files, to be read one folder per trigger."""
+    ranked = df.withColumn("_part", F.pmod(F.hash(*df.columns), F.lit(parts)))
+    for i in range(parts):
+        ranked.where(F.col("_part") == i).drop("_part").write.parquet(os.path.join(folder, f"p{i}"))
+
+
+def _memory(stream, name, checkpoint, mode):
+    q = (stream.writeStream.outputMode(mode).format("memory").queryName(name)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return q
+
+
+def test_distinct_users_and_word_counts_streams_match_batch(spark, data_root, tmp_path):
+    from eventide.plans import logs, text
+    from eventide.streaming.windows import distinct_users_stream, word_counts_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    logs_df = read_table(spark, data_dir, "log_lines")
+    _replay(spark, logs_df, str(tmp_path / "logs"))
+    stream = spark.readStream.schema(SCHEMAS["log_lines"]).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(str(tmp_path / "logs"))
+    _memory(distinct_users_stream(stream), "distinct_seen", str(tmp_path / "ck1"), "complete")
+    got = spark.table("distinct_seen").collect()[0].distinct_uids
+    assert got == logs.distinct_uids(logs_df).collect()[0].distinct_uids
+
+    lines = read_table(spark, data_dir, "text_lines")
+    _replay(spark, lines, str(tmp_path / "lines"))
+    stream = spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(str(tmp_path / "lines"))
+    _memory(word_counts_stream(stream), "words_seen", str(tmp_path / "ck2"), "complete")
+    assert _rows(spark.table("words_seen")) == _rows(text.count_words(lines))
+
+
+def test_tumbling_device_stream_matches_batch_on_ordered_input(spark, data_root, tmp_path):
+    from eventide.plans import sensors
+    from eventide.streaming.windows import tumbling_device_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    readings = sensors.readings(spark, data_dir).select("device_id", "temperature", "ts", "file_name", "line_no")
+    # a far-future reading closes every real window
+    far = spark.createDataFrame([("zz-closer", 0, 4_102_444_800_000, "~", 0)], readings.schema)
+    src = str(tmp_path / "readings")
+    readings.unionByName(far).write.parquet(src)
+    for kind, batch in [("first", sensors.tumbling_first), ("max_by", sensors.tumbling_max_by)]:
+        stream = spark.readStream.schema(readings.schema).parquet(src)
+        _memory(tumbling_device_stream(stream, kind, delay="0 seconds"), f"tumble_{kind}",
+                str(tmp_path / f"ck_{kind}"), "append")
+        got = spark.table(f"tumble_{kind}").where(F.col("device_id") != "zz-closer")
+        want = batch(spark, data_dir).select("device_id", "window_start", "temperature", "ts")
+        assert got.count() > 0
+        assert _rows(got) == _rows(want)
