@@ -22,9 +22,13 @@ from eventide.operators.windows import (
 from eventide.sources.tables import read_table
 
 
-def _with_watermark(actions: DataFrame, delay_ms: int) -> DataFrame:
+def _with_watermark(actions: DataFrame, delay_ms: int, prior_max_ts: int | None = None) -> DataFrame:
     width = block_width(actions, "seq")
-    return arrival_watermark(actions, "ts", ["seq"], position_blocks("seq", width), delay_ms)
+    out = arrival_watermark(actions, "ts", ["seq"], position_blocks("seq", width), delay_ms)
+    if prior_max_ts is not None:
+        # rows seen before this input (earlier micro-batches) also move the watermark
+        out = out.withColumn("wm", F.greatest(F.col("wm"), F.lit(prior_max_ts - delay_ms)))
+    return out
 
 
 def sliding_buy_counts(
@@ -113,10 +117,18 @@ FROM b WHERE wm IS NULL OR wm < wend - 1 GROUP BY wend, item_id
 
 
 def label_lateness(
-    actions: DataFrame, size_ms: int = 5_000, delay_ms: int = 10, lateness_ms: int = 5_000
+    actions: DataFrame,
+    size_ms: int = 5_000,
+    delay_ms: int = 10,
+    lateness_ms: int = 5_000,
+    prior_max_ts: int | None = None,
 ) -> DataFrame:
-    """Label each row ``on_time``, ``late_accepted`` or ``too_late`` for its tumbling window."""
-    timed = _with_watermark(actions, delay_ms)
+    """Label each row ``on_time``, ``late_accepted`` or ``too_late`` for its tumbling window.
+
+    ``prior_max_ts`` is the largest event time of rows that arrived before
+    ``actions`` (for a micro-batch: all earlier batches).
+    """
+    timed = _with_watermark(actions, delay_ms, prior_max_ts)
     timed = with_tumbling_window(timed, "ts", size_ms)
     return timed.withColumn("status", late_status("wm", "window_end_ms", lateness_ms))
 

@@ -190,3 +190,31 @@ def test_tumbling_device_stream_matches_batch_on_ordered_input(spark, data_root,
         want = batch(spark, data_dir).select("device_id", "window_start", "temperature", "ts")
         assert got.count() > 0
         assert _rows(got) == _rows(want)
+
+
+def test_late_routing_stream_matches_batch_and_replays_the_same(spark, data_root, tmp_path):
+    from eventide.streaming.late_routing import route_late_batch, start_late_routing
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    acts = read_table(spark, data_dir, "user_actions")
+    src = str(tmp_path / "actions")
+    # three arrival ranges of seq, read one per trigger, in arrival order
+    ranged = acts.withColumn("_part", F.ntile(3).over(__import__("pyspark.sql").sql.Window.orderBy("seq")))
+    for i in (1, 2, 3):
+        ranged.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = spark.readStream.schema(SCHEMAS["user_actions"]).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    out, marks = str(tmp_path / "routed"), str(tmp_path / "marks")
+    q = start_late_routing(stream, out, marks, str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    got = spark.read.parquet(out).select("seq", "window_end", "status")
+    want = actions.late_action_routing(spark, data_dir)
+    assert _rows(got) == _rows(want)
+    assert {r.status for r in got.select("status").distinct().collect()} >= {"on_time"}
+
+    # replaying the last batch rewrites the same rows
+    last = int(max(r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()))
+    before = _rows(spark.read.parquet(f"{out}/batch_id={last}"))
+    batch = ranged.where(F.col("_part") == 3).drop("_part")
+    route_late_batch(batch, last, out, marks)
+    assert _rows(spark.read.parquet(f"{out}/batch_id={last}")) == before
