@@ -7,7 +7,7 @@ nulls (``try_`` functions), never a failed task, because ANSI mode is on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space removed by "trimmed of white space".
@@ -20,6 +20,21 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def rows_where(df: DataFrame, condition, columns: list | None = None) -> DataFrame:
+    """The rows of ``df`` where ``condition`` is true, with ``columns`` (default: all).
+
+    Used instead of ``where`` when the condition is a flag computed by a
+    parse.  Catalyst pushes a filter below the projection that computes its
+    column and substitutes the flag's whole expression into it, once per
+    reference and again for every level of nested parsing, so a filter on a
+    parsed flag would parse each row many times.  Here the kept rows are the
+    output of a generator (``inline`` of a one-row array, or of nothing),
+    whose columns are never substituted, so each row is parsed once.
+    """
+    cols = [col_of(c) for c in (columns if columns is not None else df.columns)]
+    return df.select(F.inline(F.when(col_of(condition), F.array(F.struct(*cols)))))
+
+
 def trim_ws(c) -> Column:
     """Remove leading and trailing ASCII white space, including ``\\r``."""
     return F.btrim(col_of(c), F.lit(WHITESPACE))
@@ -72,7 +87,8 @@ def with_sensor_fields(df, line="line"):
 
 def sensor_readings(df, line="line"):
     """Only the lines that are readings, with typed fields."""
-    return with_sensor_fields(df, line).where("is_reading").drop("is_reading")
+    parsed = with_sensor_fields(df, line)
+    return rows_where(parsed, "is_reading", [c for c in parsed.columns if c != "is_reading"])
 
 
 def csv_record(text, names: list[str], types: list[str]) -> dict[str, Column]:
@@ -153,12 +169,9 @@ def with_payment_fields(df, value="value"):
 
 def payments(messages, value="value"):
     """Only the messages that are payments, with typed columns and ``event_time``."""
-    return (
-        with_payment_fields(messages, value)
-        .where("is_payment")
-        .drop("is_payment")
-        .withColumn("event_time", F.timestamp_millis("event_ms"))
-    )
+    typed = with_payment_fields(messages, value)
+    kept = rows_where(typed, "is_payment", [c for c in typed.columns if c != "is_payment"])
+    return kept.withColumn("event_time", F.timestamp_millis("event_ms"))
 
 
 # --------------------------------------------------------------- rule lines

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import LOG_FIELDS, with_log_payload
+from eventide.functions.parsing import LOG_FIELDS, rows_where, with_log_payload
 from eventide.sources.tables import read_table
 
 _OUT = [name for _, name in LOG_FIELDS]
@@ -19,8 +19,8 @@ _OUT = [name for _, name in LOG_FIELDS]
 def log_records(lines: DataFrame, require_end: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed log records and the lines that do not yield one (rejects)."""
     parsed = with_log_payload(lines, "line", require_end)
-    good = parsed.where("payload_ok").select("received_at", "host", *_OUT)
-    bad = parsed.where(~F.col("payload_ok")).select("received_at", "host", "line")
+    good = rows_where(parsed, "payload_ok", ["received_at", "host", *_OUT])
+    bad = rows_where(parsed, ~F.col("payload_ok"), ["received_at", "host", "line"])
     return good, bad
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import group_key, rule_fields, with_payment_fields
+from eventide.functions.parsing import group_key, rows_where, rule_fields, with_payment_fields
 from eventide.operators.joins import as_of_join, broadcast_if_small, versions
 from eventide.operators.ordering import running_aggregate
 from eventide.operators.windows import event_time
@@ -56,10 +56,8 @@ GROUP_KEY_SQL = """(rule_id::VARCHAR || '##' || array_to_string(list_transform(s
 def payments(messages: DataFrame) -> DataFrame:
     """Typed payments: ``offset, from_uid, to_uid, amount, rule_id, event_ms, event_time``."""
     typed = with_payment_fields(messages.select("offset", "value"))
-    return typed.where("is_payment").select(
-        "offset", "from_uid", "to_uid", "amount", "rule_id", "event_ms",
-        event_time("event_ms").alias("event_time"),
-    )
+    kept = rows_where(typed, "is_payment", ["offset", "from_uid", "to_uid", "amount", "rule_id", "event_ms"])
+    return kept.withColumn("event_time", event_time("event_ms"))
 
 
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def ingest_payment_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that fail the payment schema, with their offset and value."""
     typed = with_payment_fields(read_table(spark, data_dir, "payment_messages").select("offset", "value"))
-    return typed.where(~F.col("is_payment")).select("offset", "value")
+    return rows_where(typed, ~F.col("is_payment"), ["offset", "value"])
 
 
 INGEST_PAYMENT_JSON_SQL = "WITH " + PAYMENTS_SQL + """
@@ -93,11 +91,9 @@ def rule_table(control: DataFrame) -> DataFrame:
     Malformed rule lines are skipped.  Versions of one rule id are ordered
     by arrival time, then ``seq``.
     """
-    rules = (
-        control.where(F.col("topic") == "risk_rules")
-        .withColumns(rule_fields("body"))
-        .where("is_rule")
-        .select("seq", "received_at", "rule_id", "key_fields", "limit", "window_sec", "function")
+    parsed = control.where(F.col("topic") == "risk_rules").withColumns(rule_fields("body"))
+    rules = rows_where(
+        parsed, "is_rule", ["seq", "received_at", "rule_id", "key_fields", "limit", "window_sec", "function"]
     )
     return versions(rules, "rule_id", "received_at", ["received_at", "seq"])
 

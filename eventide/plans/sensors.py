@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import sensor_readings, to_int, trim_ws, with_sensor_fields, field
+from eventide.functions.parsing import field, rows_where, sensor_readings, to_int, trim_ws, with_sensor_fields
 from eventide.operators.ordering import arrival_watermark, file_blocks, running_aggregate
 from eventide.operators.windows import (
     accepted_by_watermark,
@@ -53,7 +53,7 @@ def ingest_sensor_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not readings, blank and header lines included."""
     lines = with_sensor_fields(read_table(spark, data_dir, "sensor_lines"))
-    return lines.where(~F.col("is_reading")).select(*ARRIVAL, "line")
+    return rows_where(lines, ~F.col("is_reading"), [*ARRIVAL, "line"])
 
 
 INGEST_SENSOR_DELIMITED_SQL = "WITH " + READINGS_SQL + """
