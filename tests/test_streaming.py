@@ -218,3 +218,34 @@ def test_late_routing_stream_matches_batch_and_replays_the_same(spark, data_root
     batch = ranged.where(F.col("_part") == 3).drop("_part")
     route_late_batch(batch, last, out, marks)
     assert _rows(spark.read.parquet(f"{out}/batch_id={last}")) == before
+
+
+def test_running_totals_stream_matches_batch_on_ordered_input(spark, data_root, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.streaming.running_totals import running_totals_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    messages = read_table(spark, data_dir, "payment_messages")
+    typed = payments.payments(messages)
+    # three ranges of event time, read one per trigger, so event time never goes back across batches
+    ranked = typed.withColumn("_part", F.ntile(3).over(Window.orderBy("event_ms", "offset")))
+    src = str(tmp_path / "pays")
+    for i in (1, 2, 3):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    schema = typed.schema
+    for name, ttl, want in [
+        ("ttl", 5_000, payments.expiring_totals(typed)),
+        ("plain", None, typed.select(
+            "offset", F.col("from_uid").alias("payer"), "event_time",
+            F.sum(F.col("amount").cast("bigint")).over(
+                Window.partitionBy("from_uid").orderBy("event_ms", "offset")
+                .rowsBetween(Window.unboundedPreceding, 0)).alias("total"))),
+    ]:
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(src)
+        _memory(running_totals_stream(stream, ttl_ms=ttl, delay="1 hour"), f"totals_{name}",
+                str(tmp_path / f"ck_{name}"), "append")
+        got = spark.table(f"totals_{name}")
+        assert got.count() == typed.count()
+        assert _rows(got) == _rows(want.select("offset", "payer", "event_time", "total"))
