@@ -249,3 +249,19 @@ def test_running_totals_stream_matches_batch_on_ordered_input(spark, data_root,
         got = spark.table(f"totals_{name}")
         assert got.count() == typed.count()
         assert _rows(got) == _rows(want.select("offset", "payer", "event_time", "total"))
+
+
+def test_count_changelog_stream_matches_batch(spark, data_root, tmp_path):
+    from eventide.plans import sensors
+    from eventide.streaming.changelog import count_changelog_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    readings = sensors.readings(spark, data_dir).select("file_name", "line_no", "device_id")
+    _replay(spark, readings, str(tmp_path / "readings"))
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(str(tmp_path / "readings"))
+    _memory(count_changelog_stream(stream, "device_id"), "changes_seen", str(tmp_path / "ck"), "append")
+    got = spark.table("changes_seen").select("is_add", "device_id", "nums")
+    want = sensors.device_count_changelog(spark, data_dir).select("is_add", "device_id", "nums")
+    assert got.count() > 0
+    assert _rows(got) == _rows(want)
