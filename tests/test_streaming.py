@@ -265,3 +265,25 @@ def test_count_changelog_stream_matches_batch(spark, data_root, tmp_path):
     want = sensors.device_count_changelog(spark, data_dir).select("is_add", "device_id", "nums")
     assert got.count() > 0
     assert _rows(got) == _rows(want)
+
+
+def test_delayed_totals_stream_matches_batch(spark, data_root, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.streaming.delayed_totals import delayed_totals_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    typed = payments.payments(read_table(spark, data_dir, "payment_messages"))
+    # a far-future payment of a made-up payer moves the watermark past every real report
+    far = spark.createDataFrame([(10**12, "zz-closer", "zz", 1, 1, 4_102_444_800_000, None)], typed.schema)
+    ranked = typed.unionByName(far).withColumn("_part", F.ntile(3).over(Window.orderBy("event_ms", "offset")))
+    src = str(tmp_path / "pays")
+    for i in (1, 2, 3):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    _memory(delayed_totals_stream(stream, delay="1 second"), "delayed_seen", str(tmp_path / "ck"), "append")
+    got = spark.table("delayed_seen").where(F.col("payer") != "zz-closer")
+    want = payments.delayed_totals(typed)
+    assert got.count() == typed.count()
+    assert _rows(got) == _rows(want.select("offset", "payer", "report_time", "total"))
