@@ -287,3 +287,23 @@ def test_delayed_totals_stream_matches_batch(spark, data_root, tmp_path):
     want = payments.delayed_totals(typed)
     assert got.count() == typed.count()
     assert _rows(got) == _rows(want.select("offset", "payer", "report_time", "total"))
+
+
+def test_word_totals_stream_matches_batch(spark, data_root, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.plans import text
+    from eventide.streaming.word_totals import word_totals_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, data_dir, "text_lines")
+    ranked = lines.withColumn("_part", F.ntile(3).over(Window.orderBy("file_name", "line_no")))
+    src = str(tmp_path / "lines")
+    for i in (1, 2, 3):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    _memory(word_totals_stream(stream), "word_totals_seen", str(tmp_path / "ck"), "append")
+    got = spark.table("word_totals_seen")
+    assert got.count() > 0
+    assert _rows(got) == _rows(text.running_word_counts(lines))
