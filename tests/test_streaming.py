@@ -307,3 +307,26 @@ def test_word_totals_stream_matches_batch(spark, data_root, tmp_path):
     got = spark.table("word_totals_seen")
     assert got.count() > 0
     assert _rows(got) == _rows(text.running_word_counts(lines))
+
+
+def test_event_buffer_stream_matches_batch(spark, data_root, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.plans import sensors
+    from eventide.streaming.event_buffer import event_buffer_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    readings = sensors.readings(spark, data_dir).select("device_id", "ts", "temperature", "file_name", "line_no")
+    # a far-future reading of a made-up device moves the watermark past every real timer
+    far = spark.createDataFrame([("zz-closer", 4_102_444_800_000, 0, "~", 0)], readings.schema)
+    ranked = readings.unionByName(far).withColumn("_part", F.ntile(3).over(Window.orderBy("ts", "file_name", "line_no")))
+    src = str(tmp_path / "readings")
+    for i in (1, 2, 3):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    _memory(event_buffer_stream(stream, delay="0 seconds"), "buffers_seen", str(tmp_path / "ck"), "append")
+    got = spark.table("buffers_seen").where(F.col("device_id") != "zz-closer")
+    want = sensors.keyed_event_buffer(spark, data_dir)
+    assert got.count() > 0
+    assert _rows(got) == _rows(want)
