@@ -330,3 +330,24 @@ def test_event_buffer_stream_matches_batch(spark, data_root, tmp_path):
     want = sensors.keyed_event_buffer(spark, data_dir)
     assert got.count() > 0
     assert _rows(got) == _rows(want)
+
+
+def test_risk_alerts_stream_matches_batch_on_ordered_input(spark, data_root, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.streaming.risk_alerts import risk_alerts_stream
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    typed = payments.payments(read_table(spark, data_dir, "payment_messages"))
+    rules = payments.rule_table(read_table(spark, data_dir, "control_messages"))
+    ranked = typed.withColumn("_part", F.ntile(3).over(Window.orderBy("event_ms", "offset")))
+    src = str(tmp_path / "pays")
+    for i in (1, 2, 3):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    _memory(risk_alerts_stream(stream, rules), "alerts_seen", str(tmp_path / "ck"), "append")
+    got = spark.table("alerts_seen")
+    want = payments.risk_alerts(typed, rules)
+    assert want.count() > 0
+    assert _rows(got) == _rows(want)
