@@ -31,7 +31,10 @@ STATE_SCHEMA = "total long, cnt long"
 
 
 def _score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["event_ms", "offset"], kind="stable")
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["event_ms", "offset"], kind="stable")
     total, cnt = state.get if state.exists else (0, 0)
     sums = total + np.cumsum(rows["amount"].to_numpy(dtype="int64"))
     counts = cnt + np.arange(1, len(rows) + 1, dtype="int64")
