@@ -128,63 +128,64 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(keys) - 1]])
 
 
-SEGMENT = "key long, doc_id long, doc_key long, start int, segment binary"
+RUN = "key long, doc_id long, doc_key long, first int, last int, content long"
 
 
-def _segments(texts: DataFrame, length: int) -> DataFrame:
-    """Those parts of the texts whose windows may repeat, with their keys."""
+def _window_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """Runs of windows with one key, with a hash of the bytes they cover; only within ``spans`` if the texts have them."""
+    spans = "spans" in texts.columns
+
+    def run(batches):
+        for batch in batches:
+            parts = [[np.zeros(0, np.uint64)] * 5]
+            for i, value in enumerate(utf8(batch.column(2))):
+                data = np.frombuffer(value, np.uint8)
+                for span in batch.column(3)[i].as_py() if spans else [{"first": 0, "last": len(value) - length}]:
+                    keys = window_keys(value[span["first"] : span["last"] + length], length, gram)[0]
+                    if len(keys):
+                        first, last = _runs(keys)
+                        own = keys[first]
+                        first, last = first + span["first"], last + span["first"]
+                        parts.append([own, np.full(len(own), i), first, last, span_hashes(data, first, last + length)])
+            key, row, first, last, content = (np.concatenate([p[k].astype(t) for p in parts]) for k, t in enumerate(
+                ("u8", "i8", "i4", "i4", "u8")))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(key.view(np.int64)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(first),
+                pa.array(last), pa.array(content.view(np.int64))], names=["key", "doc_id", "doc_key", "first", "last", "content"])
+
+    return texts.select("doc_id", "doc_key", "text", *["spans"] * spans).mapInArrow(run, RUN)
+
+
+def _repeated_keys(texts: DataFrame, length: int) -> DataFrame:
+    """Keys that stand in more than one place."""
     def count(batches):
         for batch in batches:
             grams = [window_keys(value, length)[1] for value in utf8(batch.column(0))]
             found, n = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n > 1)], names=["key", "again"])
 
-    several = texts.select("text").mapInArrow(count, "key long, again boolean").groupBy("key").agg(
+    return texts.select("text").mapInArrow(count, "key long, again boolean").groupBy("key").agg(
         (F.count("*") > 1).alias("more"), F.max("again").alias("again")).where("more or again").select("key")
-    several = saved(several, "repeated-keys")
 
-    def place(batches):
-        for batch in batches:
-            for doc_key, value in zip(batch.column(0), utf8(batch.column(1))):
-                keys = window_keys(value, length)[0]
-                if len(keys):
-                    first, last = _runs(keys)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(keys[first].view(np.int64)), pa.array(np.full(len(first), doc_key.as_py())),
-                        pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["key", "doc_key", "first", "last"])
 
-    runs = texts.select("doc_key", "text").mapInArrow(place, "key long, doc_key long, first int, last int").join(several, "key", "left_semi")
-    runs = saved(runs.groupBy("doc_key").agg(F.collect_list(F.struct("key", "first", "last")).alias("runs")), "runs")
+def _with_spans(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have some of ``runs``, with a list of them as ``spans``."""
+    lists = runs.groupBy("doc_key").agg(F.collect_list(F.struct("first", "last", "key")).alias("spans"))
+    return texts.join(lists, "doc_key")
 
+
+def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_key``, ``start``, ``stop`` of what repeats among the distinct ``spans`` with the same key."""
     def cut(batches):
         for batch in batches:
-            for doc_id, doc_key, value, own in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                data = value.encode()
+            for doc_id, doc_key, value, spans in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                data, n = value.encode(), len(spans)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([r["key"] for r in own], pa.int64()), pa.array([doc_id] * len(own), pa.int64()),
-                    pa.array([doc_key] * len(own), pa.int64()), pa.array([r["first"] for r in own], pa.int32()),
-                    pa.array([data[r["first"] : r["last"] + length] for r in own], pa.binary())],
+                    pa.array([r["key"] for r in spans], pa.int64()), pa.array([doc_id] * n, pa.int64()), pa.array([doc_key] * n, pa.int64()),
+                    pa.array([r["first"] for r in spans], pa.int32()),
+                    pa.array([data[r["first"] : r["last"] + length] for r in spans], pa.binary())],
                     names=["key", "doc_id", "doc_key", "start", "segment"])
 
-    return texts.select("doc_id", "doc_key", "text").join(runs, "doc_key").select("doc_id", "doc_key", "text", "runs").mapInArrow(cut, SEGMENT)
-
-
-def _rekeyed(rows: DataFrame, length: int, gram: int) -> DataFrame:
-    """Cut segments where the keys of their windows, now made of longer grams, change."""
-    def run(batches):
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                keys = window_keys(row["segment"], length, gram)[0]
-                for key, a, b in zip(keys[_runs(keys)[0]].view(np.int64).tolist(), *_runs(keys)):
-                    out.append(row | {"key": key, "start": row["start"] + int(a), "segment": row["segment"][a : b + length]})
-            yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
-
-    return rows.mapInArrow(run, SEGMENT)
-
-
-def _sorted_repeats(rows: DataFrame, length: int) -> DataFrame:
-    """``doc_key``, ``start``, ``stop`` of what repeats among distinct segments with the same key."""
     def flush(block):
         segments, starts = [r["segment"] for r in block], np.array([r["start"] for r in block])
         ages = [(r["doc_id"] is not None, r["doc_id"] or 0, r["doc_key"]) for r in block]
@@ -214,6 +215,8 @@ def _sorted_repeats(rows: DataFrame, length: int) -> DataFrame:
         if block:
             yield flush(block)
 
+    rows = texts.select("doc_id", "doc_key", "text", "spans").mapInArrow(
+        cut, "key long, doc_id long, doc_key long, start int, segment binary")
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "doc_key long, start int, stop int")
 
 
@@ -224,24 +227,24 @@ def _ranks(ages: list[tuple]) -> np.ndarray:
 
 def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_key``, ``start``, ``stop`` (bytes) of all parts of distinct texts that occur earlier; parts may overlap."""
-    rows, found = saved(_segments(texts, length), "segments"), []
+    keys = saved(_repeated_keys(texts, length), "repeated-keys")
+    runs, found = saved(_window_runs(texts, length, GRAMS[0]).join(keys, "key", "left_semi"), "runs"), []
     for longer in (*GRAMS[1:], None):
-        rows = rows.withColumns({"content": F.xxhash64("segment"), "at": F.struct("doc_id", "doc_key", "start")})
-        firsts = rows.groupBy("key", "content").agg(F.min("at").alias("first"))
-        rows = rows.join(firsts, ["key", "content"])
-        found.append(saved(rows.where("not (at <=> first)").select(
-            "doc_key", "start", (F.col("start") + F.length("segment")).alias("stop")), "copies"))
-        own = rows.where("at <=> first").select("key", "doc_id", "doc_key", "start", "segment")
-        # A segment can repeat within itself only if it is longer than windows with one common gram are.
-        sizes = own.groupBy("key").agg(F.count("*").alias("n"), F.max(F.length("segment")).alias("longest"))
-        sizes = sizes.where(f"n > 1 or longest > {length}")
-        own = saved(own.join(sizes.select("key", "n"), "key"), "distinct")
+        runs = runs.withColumn("at", F.struct("doc_id", "doc_key", "first"))
+        oldest = runs.groupBy("key", "content").agg(F.min("at").alias("oldest"))
+        marked = saved(runs.join(oldest, ["key", "content"]), "marked-runs")
+        found.append(marked.where("not (at <=> oldest)").select(
+            "doc_key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")))
+        own = marked.where("at <=> oldest").select("key", "doc_id", "doc_key", "first", "last")
+        # A key's only run can still repeat within itself, if it has more than one window.
+        sizes = own.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("last") - F.col("first")).alias("more"))
+        own = saved(own.join(sizes.where("n > 1 or more > 0").select("key", "n"), "key"), "distinct-runs")
         few = F.lit(True) if longer is None else F.col("n") <= CROWD
-        found.append(saved(_sorted_repeats(own.where(few).drop("n"), length), "repeats"))
-        crowded = own.where(~few).drop("n")
+        found.append(saved(_sorted_repeats(_with_spans(texts, own.where(few)), length), "repeats"))
+        crowded = own.where(~few)
         if crowded.isEmpty():
             break
-        rows = saved(_rekeyed(crowded, length, longer), "segments")
+        runs = saved(_window_runs(_with_spans(texts, crowded), length, longer), "runs")
     return reduce(DataFrame.union, found)
 
 
@@ -260,8 +263,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same = docs.select("doc_id", "doc_key", F.md5("text").alias("digest"))
     firsts = saved(same.groupBy("digest").agg(F.min(F.struct("doc_id", "doc_key")).alias("first")).select(
         F.col("first.doc_key").alias("doc_key")), "first-texts")
-    texts = docs.join(broadcast_if_small(firsts), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    texts = saved(texts, "texts")
+    texts = docs.join(broadcast_if_small(firsts), "doc_key", "left_semi")
     parts = find_repeats(texts, length).groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     marked = firsts.join(parts, "doc_key", "left").withColumn("searched", F.lit(True))
 
