@@ -40,7 +40,10 @@ def _bins(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """For each bin of elements how far its count lies above the mean: 0 up to 1.5 times, then one more per doubling."""
+    """For each bin of elements how far its count lies above the mean: 0 for most, then one more per doubling.
+
+    A task reports the bins that stand out in its own part, so hardly any rows are moved.
+    """
     ship_package(docs.sparkSession)
 
     def count(batches):
@@ -48,13 +51,14 @@ def frequency_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
         for batch in batches:
             for value in utf8(batch.column(0)):
                 np.add.at(total, _bins(shingle_hashes(value, words)), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used], pa.int64())], names=["bin", "n"])
+        used = np.flatnonzero(total > 2 * total.mean() + 2)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([-1, *used], pa.int32()), pa.array([total.sum(), *total[used]], pa.int64())], names=["bin", "n"])
 
     counts = saved(docs.select(text).mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")), "bins")
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / BINS
+    mean = (counts.where("bin = -1").agg(F.sum("n")).first()[0] or 0) / BINS
     levels = np.zeros(BINS, np.int8)
-    high = counts.where(F.col("n") > 1.5 * mean + 3).toArrow()  # a row per bin at most
+    high = counts.where("bin >= 0").where(F.col("n") > 1.5 * mean + 3).toArrow()  # a row per bin at most
     if high.num_rows:
         levels[high["bin"].to_numpy()] = 1 + np.log2(high["n"].to_numpy() / (1.5 * mean + 3)).astype(np.int8)
     return levels
@@ -86,6 +90,21 @@ def _digest(hashes: np.ndarray) -> bytes:
     return blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
+def _may_link(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose prefixes share enough that the whole sets may be similar enough.
+
+    Whatever two sets share lies in both prefixes or behind the end of the one that ends first.
+    """
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "wanted")
+    known = rows.join(broadcast_if_small(wanted), "set_key", "left_semi").groupBy("set_key").agg(
+        F.first(F.struct(F.col("n_shingles").alias("n"), "prefix")).alias("s"))
+    known = saved(known, "prefixes")
+    left, right = (known.select(F.col("set_key").alias(k), F.col("s").alias(c)) for k, c in (("a", "x"), ("b", "y")))
+    most = f"""size(array_intersect(x.prefix, y.prefix)) + greatest(x.n - size(x.prefix), y.n - size(y.prefix))"""
+    return pairs.join(left, "a").join(right, "b").where(
+        f"({most}) * {100 + percent} >= {percent} * (x.n + y.n)").select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int):
     """Those pairs (``a``, ``b``: set keys) whose whole sets are similar enough."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "wanted")
@@ -136,7 +155,7 @@ def link_similar(
     pairs = near.join(first.withColumnRenamed("first", "a"), "group_key").join(
         first.select(F.col("group_key").alias("hub_key"), F.col("first").alias("b")), "hub_key").select("a", "b")
     inner = sets.join(first, "group_key").where("set_key <> first").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
-    check = lambda found: _verified(found, sets, docs, "doc_id", "text", words, percent)
+    check = lambda found: _verified(saved(_may_link(found, full, percent), "pairs"), sets, docs, "doc_id", "text", words, percent)
     links = saved(check(saved(pairs.union(inner), "pairs")), "verified")
 
     # Second round: what still lies in different components.
