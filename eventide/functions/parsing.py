@@ -136,16 +136,14 @@ def with_json_fields(df, text, fields: list[tuple[str, str, str, str]], prefix:
     ``from_json`` with variant-typed fields reads the text in one streaming
     pass and keeps each field's own JSON value, whose type is then checked;
     a field of another type or an absent field gives null.  Adds
-    ``<prefix>_object``: true when the text is a JSON object.
+    ``<prefix>_object``: true when the text is one JSON object and nothing else.
     """
-    schema = ", ".join(f"`{j}` VARIANT" for j, _, _, _ in fields) + ", `_corrupt` STRING"
-    parsed = F.from_json(col_of(text), schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    df = df.withColumn(prefix, parsed)
-    is_object = (
-        F.col(prefix).isNotNull()
-        & F.col(f"{prefix}._corrupt").isNull()
-        & F.ltrim(col_of(text)).startswith("{")
-    )
+    # The parser stops behind the first value, so the text is read as the only element of a list.
+    schema = "array<struct<" + ", ".join(f"`{j}`: VARIANT" for j, _, _, _ in fields) + ">>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), schema, strict)
+    df = df.withColumn(prefix, F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
+    is_object = F.col(prefix).isNotNull() & trim_ws(col_of(text)).startswith("{") & trim_ws(col_of(text)).endswith("}")
     cols = {name: typed_variant(F.col(f"{prefix}.`{j}`"), kind, typ) for j, name, kind, typ in fields}
     cols[f"{prefix}_object"] = F.coalesce(is_object, F.lit(False))
     return df.withColumns(cols).drop(prefix)

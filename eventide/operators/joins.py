@@ -92,19 +92,19 @@ def _as_of_scan(events, table, key, time, since, until, how, bucket_ms):
     version = F.struct(*[F.col(c) for c in fields])
     ver_rows = live.select(
         F.col(key),
-        F.unix_millis(F.col(since)).alias("_asof_ms"),
+        F.unix_micros(F.col(since)).alias("_asof_us"),
         F.lit(0).alias("_asof_ev"),
         version.alias("_asof_ver"),
     )
-    ev = events.withColumn("_asof_ms", F.unix_millis(time)).withColumn("_asof_ev", F.lit(1))
-    matchable = ev.where(F.col(key).isNotNull() & F.col("_asof_ms").isNotNull())
+    ev = events.withColumn("_asof_us", F.unix_micros(time)).withColumn("_asof_ev", F.lit(1))
+    matchable = ev.where(F.col(key).isNotNull() & F.col("_asof_us").isNotNull())
     both = matchable.withColumn("_asof_ver", F.lit(None).cast(_struct_type(live, fields))).unionByName(
         ver_rows, allowMissingColumns=True)
     scanned = running_aggregate(
         both,
         [key],
-        ["_asof_ms", "_asof_ev"],
-        F.floor(F.col("_asof_ms") / F.lit(bucket_ms)),
+        ["_asof_us", "_asof_ev"],
+        F.floor(F.col("_asof_us") / F.lit(bucket_ms * 1000)),
         {"_asof_cur": ("last", F.col("_asof_ver"))},
     )
     hits = scanned.where(F.col("_asof_ev") == 1)
@@ -112,7 +112,7 @@ def _as_of_scan(events, table, key, time, since, until, how, bucket_ms):
         hits = hits.where(F.col("_asof_cur").isNotNull())
     out = hits.select(*events.columns, *[F.col(f"_asof_cur.`{c}`").alias(c) for c in fields])
     if how == "left":
-        unmatched = ev.where(F.col(key).isNull() | F.col("_asof_ms").isNull()).select(
+        unmatched = ev.where(F.col(key).isNull() | F.col("_asof_us").isNull()).select(
             *events.columns, *[F.lit(None).cast(live.schema[c].dataType).alias(c) for c in fields])
         out = out.unionByName(unmatched)
     return out

@@ -6,7 +6,7 @@ with a null user or time take no part.  Only the type ``fail`` is a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import as_of_join, versions
@@ -101,7 +101,16 @@ def format_times(logins: DataFrame, configs: DataFrame, key: int = 1) -> DataFra
     # every login shares the one config key, so a hash join would compare each
     # login with every version; the ordered scan finds the version in one pass
     joined = as_of_join(timed, table, "cfg_key", timed["login_time"], "received_at", method="scan")
-    return joined.select("seq", "pattern", F.expr("date_format(login_time, pattern)").alias("formatted"))
+    return joined.select("seq", "pattern", _formatted(F.col("login_time"), "pattern").alias("formatted"))
+
+
+def _formatted(time: Column, pattern: str) -> Column:
+    """``time`` by a pattern in which only letters and quotes have a meaning.
+
+    The formatter also reads brackets, braces and ``#``; private characters stand in for them.
+    """
+    reserved, stand_ins = "[]{}#", "\ue000\ue001\ue002\ue003\ue004"
+    return F.translate(F.call_function("date_format", time, F.translate(pattern, reserved, stand_ins)), stand_ins, reserved)
 
 
 def formatted_login_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,13 +191,16 @@ def trailing_risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
     """
     keyed = rules_in_force(pays, rules)
     cols = ["offset", "group_key", "rule_id", "function", "limit", "event_ms", "event_time"]
+    # A payment under a rule with a negative window is never in force, not even at its own time.
+    counts = F.when(F.col("window_sec") >= 0, 1).otherwise(0)
+    amount = F.col("amount").cast("bigint") * counts
     adds = keyed.select(
-        *cols, F.col("amount").cast("bigint").alias("delta"), F.lit(1).alias("dcount"),
+        *cols, amount.alias("delta"), counts.alias("dcount"),
         F.col("event_ms").alias("at_ms"), F.lit(0).alias("kind"),
     )
     expiry = F.col("event_ms") + F.col("window_sec") * F.lit(1000)
     drops = keyed.select(
-        *cols, (-F.col("amount").cast("bigint")).alias("delta"), F.lit(-1).alias("dcount"),
+        *cols, (-amount).alias("delta"), (-counts).alias("dcount"),
         expiry.alias("at_ms"), F.lit(1).alias("kind"),
     )
     signed = adds.unionByName(drops)
@@ -206,6 +209,7 @@ def trailing_risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
         signed, ["group_key"], ["at_ms", "kind", "offset"], bucket,
         {"_sum": ("sum", F.col("delta")), "_cnt": ("sum", F.col("dcount"))},
     )
+    scored = scored.withColumn("_cnt", F.nullif(F.col("_cnt"), F.lit(0)))  # no average of nothing
     return _alerts(scored.where(F.col("kind") == 0))
 
 

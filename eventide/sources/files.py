@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import csv_record, to_int, trim_ws
+from eventide.functions.parsing import csv_record
 
 
 def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -24,35 +24,15 @@ def read_directory_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Subfolders are not read: only the folder's own files are listed.
     """
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "false")
-        .option("pathGlobFilter", "*")
-        .text(path.rstrip("/") + "/*")
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_p"),
-                F.col("value").alias("line"))
-    )
-    # a glob also matches subfolders; keep only files whose parent is the folder itself
-    parent = F.regexp_replace(F.col("_p"), "/[^/]*$", "")
-    root = F.regexp_replace(F.lit(path.rstrip("/")), "^file:", "")
-    return lines.where(F.regexp_replace(parent, "^file:", "") == root).drop("_p")
+    # File names come URL-encoded, but for the plus sign.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.option("lineSep", "\n").text(path).select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 SENSOR_CSV_NAMES = ["device_id", "temperature", "ts"]
 SENSOR_CSV_TYPES = ["string", "int", "bigint"]
 
 
-def typed_csv_fields(df: DataFrame, names: list[str], types: list[str]) -> DataFrame:
-    """Convert string CSV fields: strings as written, integers trimmed and null unless plain and in range."""
-    out = []
-    for n, t in zip(names, types):
-        if t == "string":
-            out.append(F.col(n))
-        else:
-            out.append(to_int(trim_ws(F.col(n)), 32 if t == "int" else 64).alias(n))
-    return df.select(*out)
-
-
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -62,21 +42,13 @@ def read_csv_table(
 ) -> DataFrame:
     """CSV files under ``path`` read by position with a fixed schema, in permissive mode.
 
-    Fields are read as text and typed afterwards, so padded numbers are
-    accepted and malformed ones become null instead of failing the row.
-    Blank lines give no row; missing fields are null and extra fields are
-    dropped.
+    Strings are kept as written.  Padded numbers are accepted and malformed ones
+    become null instead of failing the row.  Empty lines give no row; missing
+    fields are null and extra fields are dropped.
     """
-    schema = ", ".join(f"{n} STRING" for n in names)
     reader = spark.readStream if streaming else spark.read
-    raw = (
-        reader.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
-    return typed_csv_fields(raw, names, types)
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return ingest_csv(lines.where("value <> ''"), "value", names, types)
 
 
 def ingest_csv(messages: DataFrame, value: str = "value",

@@ -1,9 +1,8 @@
-"""Risk alerts on a payment stream, with rule versions read as they are written.
+"""Risk alerts on a payment stream.
 
 Each micro-batch of payments is joined to the rule version in force at its
-event time.  The rule table is a static DataFrame, which a stream-static
-join evaluates again for every micro-batch, so rule versions written since
-the last batch take effect.  Keyed state per group key carries the running
+event time.  The rule table is the one known when the stream starts; to take in
+later versions, restart the stream from its checkpoint.  Keyed state per group key carries the running
 ``(sum, count)``.  A batch's payments of a group are applied in
 ``(event time, offset)`` order as cumulative arrays, and a payment alerts
 when its group's running sum (``sum`` rules) or truncated average (``avg``

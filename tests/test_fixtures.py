@@ -3,45 +3,40 @@
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import abs_java_string_hash, java_string_hash
+from eventide.functions import parsing
 from eventide.functions.parsing import with_log_payload
+from eventide.operators.joins import as_of_join
 from eventide.operators.windows import with_tumbling_window
 from eventide.plans import actions, orders, payments, sensors, sessions, text
-
-BASE = 1558430000
+from eventide.plans.logins import format_times
+from eventide.sources.files import read_csv_table, read_directory_lines
 
 
 def test_order_timeout_cases(spark):
     rows = [
-        (34729, "create", None, BASE + 842), (34729, "pay", "t1", BASE + 844),
-        (34730, "create", None, BASE + 843), (34730, "modify", None, BASE + 845),
-        (34731, "create", None, BASE + 846), (34731, "pay", "t2", BASE + 849),
-        (34732, "create", None, BASE + 852), (34732, "pay", "t3", BASE + 19999),
-        (34733, "create", None, BASE + 855), (34733, "pay", "t4", BASE + 1000),
-        (34734, "create", None, BASE + 859), (34734, "create", None, BASE + 1000),
-        (1, "create", None, 100), (1, "pay", "t5", 160),
-        (2, "pay", "t6", 100),
-        (3, "create", None, 200), (3, "pay", "t7", 150),
-        (4, "PAY", "t8", 100), (4, "create", None, None),
-        (5, "create", None, 10), (5, "create", None, 10), (5, "pay", "", 69),
+        (71, "create", None, 500), (71, "pay", "p71", 530),
+        (72, "create", None, 500), (72, "modify", None, 510),
+        (73, "create", None, 500), (73, "pay", "p73", 559),
+        (74, "create", None, 500), (74, "pay", "p74", 560),
+        (75, "create", None, 500), (75, "pay", "p75", 9000),
+        (76, "pay", "p76", 500),
+        (77, "create", None, 500), (77, "pay", "p77", 450),
+        (78, "PAY", "p78", 500), (78, "create", None, None),
+        (79, "create", None, 500), (79, "create", None, 500), (79, "pay", "", 520),
     ]
     df = spark.createDataFrame(rows, "order_id bigint, event_type string, tx_id string, ts_sec bigint")
     got = {r.order_id: r.status for r in orders.order_status(df).collect()}
-    assert got == {
-        34729: "paid", 34730: "timeout", 34731: "paid", 34732: "paid_late", 34733: "paid_late",
-        34734: "timeout", 1: "paid_late", 2: "pay_without_create", 3: "pay_without_create", 5: "paid",
-    }
+    assert got == {71: "paid", 72: "timeout", 73: "paid", 74: "paid_late", 75: "paid_late",
+                   76: "pay_without_create", 77: "pay_without_create", 79: "paid"}
 
 
 def test_reconciliation_cases(spark):
-    pays = [("aaaa", BASE + 844), ("bbbb", BASE + 845), ("35jue34we", BASE + 849),
-            ("xxxx", BASE + 850), ("yyyy", BASE + 851), ("aaaa", BASE + 844)]
-    receipts = [("aaaa", "alipay", BASE + 847), ("bbbb", "wechat", BASE + 848), ("xxxx", "alipay", BASE + 1857),
-                ("yyyy", "wechat", BASE + 859), ("r1", "alipay", BASE + 845), ("r2", "alipay", BASE + 850),
-                ("r3", "wechat", BASE + 852), ("r4", "wechat", BASE + 855), ("r5", None, None)]
+    pays = [("m1", 1000), ("m2", 1000), ("late", 1000), ("alone", 1000), ("m1", 1000)]
+    receipts = [("m1", "alipay", 1002), ("m2", None, 998), ("late", "wechat", 2000), ("other", "unionpay", 1000), ("none", None, None)]
     p = spark.createDataFrame(pays, "tx_id string, ts_sec bigint")
     r = spark.createDataFrame(receipts, "tx_id string, pay_channel string, ts_sec bigint")
     out = orders.reconcile(p, r).groupBy("status").count().collect()
-    assert {x["status"]: x["count"] for x in out} == {"matched": 2, "pay_only": 3, "receipt_only": 6}
+    assert {x["status"]: x["count"] for x in out} == {"matched": 2, "pay_only": 2, "receipt_only": 2}
 
 
 def test_reconciliation_window_edges(spark):
@@ -211,3 +206,36 @@ def test_count_changelog(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, o int")
     out = sensors.count_changelog(df, "k", ["o"], F.lit(0)).orderBy("k", "change_seq").collect()
     assert [(r.is_add, r.k, r.nums) for r in out] == [(True, "a", 1), (False, "a", 1), (True, "a", 2), (True, "b", 1)]
+
+
+def test_only_whole_json_objects_are_payments(spark):
+    good = '{"amount":5,"eventTime":1000,"fromUid":"a","ruleId":1,"toUid":"b"}'
+    bad = [good + " junk", good + good, good + "," + good, good.replace('"', "'"), good.replace("5", "NaN"), good[:-1] + ",}", "ping",
+           "[" + good + "]", good[:-1], "", None]
+    rows = [(i, v) for i, v in enumerate([good, "\n\t " + good + " ", *bad])]
+    got = parsing.with_payment_fields(spark.createDataFrame(rows, "id int, value string")).where("is_payment").collect()
+    assert sorted(r["id"] for r in got) == [0, 1]
+
+
+def test_as_of_plans_agree_within_a_millisecond(spark):
+    events = spark.sql("SELECT 1 AS k, timestamp'2025-03-03 00:00:00.000100' AS t")
+    table = spark.sql("""SELECT 1 AS k, timestamp'2025-03-01' AS since, timestamp'2025-03-03 00:00:00.000500' AS valid_to, 'old' AS v
+                         UNION ALL SELECT 1, timestamp'2025-03-03 00:00:00.000500', null, 'new'""")
+    got = [as_of_join(events, table, "k", events["t"], "since", method=m).first()["v"] for m in ("broadcast", "scan")]
+    assert got == ["old", "old"]
+
+
+def test_files_keep_names_and_fields_as_written(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    (folder / "a b+c.txt").write_bytes(b",5,6\r\nd, 7 ,x\n\n")
+    got = read_directory_lines(spark, str(folder)).collect()
+    assert [tuple(r) for r in got] == [("a b+c.txt", ",5,6\r"), ("a b+c.txt", "d, 7 ,x"), ("a b+c.txt", "")]
+    assert {tuple(r) for r in read_csv_table(spark, str(folder)).collect()} == {("", 5, 6), ("d", 7, None)}
+
+
+def test_only_letters_and_quotes_mean_something_in_date_patterns(spark):
+    logins = spark.createDataFrame([(1, 1741000000000)], "seq long, ts long")
+    configs = spark.sql("""SELECT 1L AS cfg_key, timestamp'2020-01-01' AS received_at, cast(null AS timestamp) AS valid_to,
+                           "[yyyy] #{MM} 'T'[" AS pattern""")
+    assert format_times(logins, configs).first()["formatted"] == "[2025] #{03} T["
