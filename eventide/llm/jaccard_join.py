@@ -51,7 +51,7 @@ def frequency_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
         for batch in batches:
             for value in utf8(batch.column(0)):
                 np.add.at(total, _bins(shingle_hashes(value, words)), 1)
-        used = np.flatnonzero(total > 2 * total.mean() + 2)
+        used = np.flatnonzero(total > total.mean() + 3 * total.mean() ** 0.5)
         yield pa.RecordBatch.from_arrays([
             pa.array([-1, *used], pa.int32()), pa.array([total.sum(), *total[used]], pa.int64())], names=["bin", "n"])
 
