@@ -23,6 +23,8 @@ COSINE = 0.98
 #: Aimed at nodes per shard, and most centres per label; beyond those, shards grow.
 SHARD, CENTRES = 2_000, 4_096
 DEGREE, SLACK, BEAM = 16, 1.2, 24
+#: Rows searched for at once, which bounds a task's memory.
+BLOCK = 256
 #: Vectors drawn to place centres, and to measure recall.
 SAMPLE, AUDIT, RECALL = 20_000, 200, 0.95
 
@@ -61,13 +63,19 @@ def pruned_graph(x: np.ndarray, seed: int = 1) -> np.ndarray:
 
 
 def range_search(x: np.ndarray, graph: np.ndarray, cosine: float) -> np.ndarray:
-    """Pairs (row, other) within reach, found by walking the graph for every row."""
-    n = len(x)
-    centre = x.mean(0)
-    kept = np.full((n, 1), int(np.argmax(x @ centre)))
-    sims = np.einsum("ad,ad->a", x, x[kept[:, 0]])[:, None]
-    done = np.zeros((n, 1), bool)
-    active = np.arange(n)
+    """Pairs (row, other) within reach, found by walking the graph for every row, a block of rows at a time."""
+    medoid = int(np.argmax(x @ x.mean(0)))
+    found = [_reached(x, graph, cosine, start, min(start + BLOCK, len(x)), medoid) for start in range(0, len(x), BLOCK)]
+    return np.concatenate(found)
+
+
+def _reached(x: np.ndarray, graph: np.ndarray, cosine: float, start: int, stop: int, medoid: int) -> np.ndarray:
+    """Pairs of the rows from ``start`` to ``stop`` with all others within reach."""
+    own, n = x[start:stop], len(x)
+    kept = np.full((len(own), 1), medoid)
+    sims = (own @ x[medoid])[:, None]
+    done = np.zeros((len(own), 1), bool)
+    active = np.arange(len(own))
     while len(active):
         open_ = np.where(done[active], -np.inf, sims[active])
         best = open_.argmax(1)
@@ -77,7 +85,7 @@ def range_search(x: np.ndarray, graph: np.ndarray, cosine: float) -> np.ndarray:
             break
         done[active, best] = True
         new = graph[kept[active, best]]
-        value = np.einsum("ard,ad->ar", x[new], x[active])
+        value = np.einsum("ard,ad->ar", x[new], own[active])
         value[(new < 0) | (new[:, :, None] == kept[active][:, None, :]).any(2)] = -np.inf
         if kept.shape[1] < BEAM:
             more = BEAM - kept.shape[1]
@@ -89,16 +97,29 @@ def range_search(x: np.ndarray, graph: np.ndarray, cosine: float) -> np.ndarray:
         top = np.argpartition(-all_sims, BEAM - 1, 1)[:, :BEAM]
         kept[active], sims[active], done[active] = (np.take_along_axis(a, top, 1) for a in (all_ids, all_sims, all_done))
         done[active] |= ~np.isfinite(sims[active])
+
+    # The range expands from what is within reach; each pair is compared once.
     hit = sims >= cosine
-    found = np.unique(np.repeat(np.arange(n), hit.sum(1)) * n + kept[hit])
-    fresh = found
-    while len(fresh):
-        row, at = fresh // n, fresh % n
-        new = graph[at]
-        good = (new >= 0) & (np.einsum("ard,ad->ar", x[new], x[row]) >= cosine)
-        fresh = np.setdiff1d((row[:, None] * n + new)[good], found)
-        found = np.union1d(found, fresh)
-    pairs = np.stack([found // n, found % n], 1)
+    near, seen = np.zeros((2, len(own), n), bool)
+    near[np.repeat(np.arange(len(own)), hit.sum(1)), kept[hit]] = True
+    seen |= near
+    rows, others = np.nonzero(near)
+    while len(rows):
+        fresh = np.zeros((len(own), n), bool)
+        for at in range(0, len(rows), 64 * BLOCK):
+            new = graph[others[at : at + 64 * BLOCK]]
+            real = new >= 0
+            fresh[np.repeat(rows[at : at + 64 * BLOCK], real.sum(1)), new[real]] = True
+        rows, others = np.nonzero(fresh & ~seen)
+        seen |= fresh
+        good = np.zeros(len(rows), bool)
+        for at in range(0, len(rows), 64 * BLOCK):
+            part = slice(at, at + 64 * BLOCK)
+            good[part] = np.einsum("ad,ad->a", own[rows[part]], x[others[part]]) >= cosine
+        rows, others = rows[good], others[good]
+        near[rows, others] = True
+    rows, others = np.nonzero(near)
+    pairs = np.stack([rows + start, others], 1)
     return pairs[pairs[:, 0] != pairs[:, 1]]
 
 
