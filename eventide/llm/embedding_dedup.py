@@ -21,7 +21,7 @@ from eventide.session import ship_package
 
 COSINE = 0.98
 #: Aimed at nodes per shard, and most centres per label; beyond those, shards grow.
-SHARD, CENTRES = 2_000, 4_096
+SHARD, CENTRES = 500, 4_096
 DEGREE, SLACK, BEAM = 16, 1.2, 24
 #: Rows searched for at once, which bounds a task's memory.
 BLOCK = 256
