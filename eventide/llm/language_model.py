@@ -5,11 +5,14 @@ window, so each word is judged by all before it.  The output softmax is factored
 the word's class (words of like frequency), then the word within it.  The most frequent words have
 weights of their own.  All others form one class, in which a word's share follows its count in
 the corpus.  Those counts cover all training text and are joined by word, except for a
-bounded table of frequent words that every task holds.
+bounded table of frequent words that every task holds.  The network learns from all training text too:
+in each round every task trains a copy on its own texts, and the copies are averaged.
 """
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +28,12 @@ UNITS, CLASSES, CLASS_WORDS = 16, 64, 64
 WORDS = (CLASSES - 1) * CLASS_WORDS
 #: Frequent words whose counts every task holds.
 FREQUENT = 1 << 17
-#: The network learns from this many documents of at most so many bytes; counts come from all.
-LEARN_DOCS, LEARN_BYTES = 2_000, 20_000
+#: Each epoch over the whole training text is one round.
 LANES, STEPS, EPOCHS = 64, 32, 2
 #: Little text is read more often, until so many windows have been learnt from.
 LEAST_WINDOWS = 800
+#: A task has at least so many words to learn from, if there are as many, and holds about so many at a time.
+TASK_WORDS = LEAST_WINDOWS * LANES * STEPS
 SMOOTH = 0.1
 
 
@@ -170,15 +174,18 @@ class Model:
             carry = carry * (1 - z) + d_past @ p["h"].T + d_h[t]
         return g, h, loss / n
 
-    def learn(self, texts: list[np.ndarray], epochs: int = EPOCHS, rate: float = 0.004) -> list[float]:
-        """Truncated backpropagation over texts laid end to end in parallel lanes; the loss of each window."""
+    def learn(self, texts: list[np.ndarray], epochs: int = EPOCHS, rate: float = 0.004, least: int = LEAST_WINDOWS) -> list[float]:
+        """Truncated backpropagation over texts laid end to end in parallel lanes; the loss of each window.
+
+        The last lane is filled up from the start of the texts.
+        """
         stream = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
         lanes = min(LANES, max(1, len(stream) // STEPS))
-        length = len(stream) // lanes // STEPS * STEPS
-        rows = stream[: lanes * length].reshape(lanes, length).T
+        length = -(-len(stream) // lanes)
+        rows = np.resize(stream, (lanes, length)).T
         m, v = ({k: np.zeros_like(x) for k, x in self.p.items()} for _ in range(2))
         losses: list[float] = []
-        for _ in range(max(epochs, LEAST_WINDOWS // max(1, length // STEPS)) if length else 0):
+        for _ in range(max(epochs, least // -(-length // STEPS)) if length else 0):
             h = np.zeros((lanes, UNITS), np.float32)
             for start in range(0, length, STEPS):
                 g, h, loss = self.gradients(h, rows[start : start + STEPS])
@@ -196,11 +203,46 @@ def fit(train: DataFrame, counts: DataFrame) -> Model:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     model = Model(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), *total)
-    sample = train.where(F.octet_length("text") <= LEARN_BYTES).orderBy(F.xxhash64("doc_id"), "text").limit(LEARN_DOCS)
-    model.learn([model.look_up(tokens(r["text"].encode()))[0] for r in sample.collect()])
+    for _ in range(EPOCHS if model.total else 0):
+        _learn_round(train.select("text").coalesce(max(1, model.total // TASK_WORDS)), model)
     return model
 
 
+def _learn_round(train: DataFrame, model: Model) -> None:
+    """Train a copy of ``model`` on the texts of each partition, and give it the average of their weights by words learnt."""
+    ship_package(train.sparkSession)
+    shared = train.sparkSession.sparkContext.broadcast(model)
+    least = LEAST_WINDOWS if model.total < TASK_WORDS else 0
+
+    def run(batches):
+        own = copy(shared.value)
+        own.p = {name: x.copy() for name, x in own.p.items()}
+        texts, held, learnt = [], 0, 0
+        for batch in batches:
+            for value in utf8(batch.column(0)):
+                texts.append(own.look_up(tokens(value))[0])
+                held += len(texts[-1])
+                if held > TASK_WORDS:
+                    own.learn(texts, 1, least=least)
+                    texts, held, learnt = [], 0, learnt + held
+        own.learn(texts, 1, least=least)
+        learnt += held
+        if learnt:
+            flat = np.concatenate([x.ravel() for x in own.p.values()]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat * learnt), pa.array(np.full(len(flat), learnt))], names=["at", "x", "n"])
+
+    # One row for each weight, however many tasks there are.
+    rows = train.mapInArrow(run, "at int, x double, n long").groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
+    flat = np.zeros(rows.num_rows, np.float32)
+    flat[rows["at"].to_numpy()] = rows["x"].to_numpy()
+    start = 0
+    for name, x in model.p.items():
+        model.p[name] = flat[start : start + x.size].reshape(x.shape)
+        start += x.size
+    shared.unpersist()
+
+
 def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text") -> DataFrame:
     """Add log10 probabilities of each whole text: ``score`` by the model, ``base_score`` by smoothed word counts.
 

@@ -68,3 +68,12 @@ def test_scores_match_counts_and_beat_them(spark, monkeypatch):
     none = lm.word_counts(empty).cache()
     assert lm.score_texts(empty, lm.fit(empty, none), none).count() == 0
     assert lm.score_texts(docs, lm.fit(empty, none), none).count() == len(rows)
+
+
+def test_long_texts_are_learnt_from(spark):
+    # Made-up texts in which each word says which one follows.
+    docs = spark.createDataFrame([(i, " ".join(f"word{(i + k * 7) % 50}" for k in range(4000))) for i in range(6)], "doc_id long, text string")
+    train = docs.where("doc_id < 5")
+    counts = lm.word_counts(train).cache()
+    got = lm.score_texts(docs.where("doc_id = 5"), lm.fit(train, counts), counts).first()
+    assert got["score"] > 0.5 * got["base_score"]
