@@ -138,13 +138,20 @@ def with_json_fields(df, text, fields: list[tuple[str, str, str, str]], prefix:
     a field of another type or an absent field gives null.  Adds
     ``<prefix>_object``: true when the text is one JSON object and nothing else.
     """
-    # The parser stops behind the first value, so the text is read as the only element of a list.
-    schema = "array<struct<" + ", ".join(f"`{j}`: VARIANT" for j, _, _, _ in fields) + ">>"
+    # The parser stops behind the first value and ignores what follows.  So the text is read as the first of
+    # two list elements; the second holds the text's hash, which no text can close the list and supply itself.
+    names = [j for j, _, _, _ in fields]
+    schema = "array<struct<" + ", ".join(f"`{j}`: VARIANT" for j in [*names, "#"]) + ">>"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), schema, strict)
-    df = df.withColumn(prefix, F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
-    is_object = F.col(prefix).isNotNull() & trim_ws(col_of(text)).startswith("{") & trim_ws(col_of(text)).endswith("}")
-    cols = {name: typed_variant(F.col(f"{prefix}.`{j}`"), kind, typ) for j, name, kind, typ in fields}
+    body = col_of(text)
+    mark = F.xxhash64(body)
+    listed = F.concat(F.lit("["), body, F.lit(',{"#":'), mark.cast("string"), F.lit("}]"))
+    df = df.withColumn(prefix, F.from_json(listed, schema, strict))
+    parsed = F.col(prefix)
+    first = F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
+    sealed = F.try_variant_get(F.get(parsed, F.lit(1))["#"], "$", "bigint") == mark
+    is_object = (F.size(parsed) == 2) & sealed & trim_ws(body).startswith("{")
+    cols = {name: typed_variant(first[j], kind, typ) for j, name, kind, typ in fields}
     cols[f"{prefix}_object"] = F.coalesce(is_object, F.lit(False))
     return df.withColumns(cols).drop(prefix)
 
@@ -165,13 +172,6 @@ def with_payment_fields(df, value="value"):
     return out.withColumn("is_payment", F.coalesce(ok, F.lit(False))).drop("_pay_object")
 
 
-def payments(messages, value="value"):
-    """Only the messages that are payments, with typed columns and ``event_time``."""
-    typed = with_payment_fields(messages, value)
-    kept = rows_where(typed, "is_payment", [c for c in typed.columns if c != "is_payment"])
-    return kept.withColumn("event_time", F.timestamp_millis("event_ms"))
-
-
 # --------------------------------------------------------------- rule lines
 
 def rule_fields(body="body") -> dict[str, Column]:

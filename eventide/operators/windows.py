@@ -11,9 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def in_calendar(ms) -> Column:
+    """True when epoch milliseconds fall within the years 1 to 9999."""
+    return (F.col(ms) if isinstance(ms, str) else ms).between(FIRST_MS, LAST_MS)
+
+
 def event_time(ms) -> Column:
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
+    """Epoch milliseconds as a UTC timestamp; null outside the years 1 to 9999."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(F.when(in_calendar(c), c))
 
 
 def ms_of(ts: Column) -> Column:
@@ -28,7 +38,11 @@ def tumbling_start_ms(ts_ms, size_ms: int) -> Column:
 
 
 def with_tumbling_window(df: DataFrame, ts_ms: str, size_ms: int, prefix: str = "window") -> DataFrame:
-    """Add ``<prefix>_start_ms`` and ``<prefix>_end_ms`` of the tumbling window of each row."""
+    """Add ``<prefix>_start_ms`` and ``<prefix>_end_ms`` of the tumbling window of each row.
+
+    Rows timed outside the years 1 to 9999 belong to no window and are left out.
+    """
+    df = df.where(F.col(ts_ms).isNull() | in_calendar(ts_ms))
     start = tumbling_start_ms(ts_ms, size_ms)
     return df.withColumns({f"{prefix}_start_ms": start, f"{prefix}_end_ms": start + F.lit(size_ms)})
 
@@ -40,11 +54,11 @@ def with_sliding_windows(
 
     A row belongs to ``size / slide`` windows.  The windows are generated
     with ``sequence`` and ``explode`` so each row is expanded in place, with
-    no shuffle.
+    no shuffle.  Rows without a time, or timed outside the years 1 to 9999, belong to no window.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    c = F.col(ts_ms)
+    c = F.when(in_calendar(ts_ms), F.col(ts_ms))
     last_start = c - F.pmod(c, F.lit(slide_ms))
     first_start = last_start - F.lit(size_ms - slide_ms)
     starts = F.sequence(first_start, last_start, F.lit(slide_ms))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.parsing import rows_where, with_json_fields
 from eventide.operators.joins import as_of_join, versions
 from eventide.operators.patterns import next_rows, pattern_frame
 from eventide.operators.windows import event_time
@@ -79,16 +80,11 @@ def date_configs(control: DataFrame, key: int = 1) -> DataFrame:
     A config is a JSON object with an integer ``key`` and a string
     ``pattern``; other messages are ignored.
     """
-    v = F.try_parse_json(F.col("body"))
-    def kind(path):
-        return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-    cfg = control.where(F.col("topic") == "date_format").select(
-        "seq", "received_at",
-        F.when(kind("$.key") == "BIGINT", F.try_variant_get(v, "$.key", "bigint")).alias("cfg_key"),
-        F.when(kind("$.pattern") == "STRING", F.try_variant_get(v, "$.pattern", "string")).alias("pattern"),
-    )
-    cfg = cfg.where((F.col("cfg_key") == key) & F.col("pattern").isNotNull())
+    messages = control.where(F.col("topic") == "date_format").select("seq", "received_at", "body")
+    fields = [("key", "cfg_key", "BIGINT", "bigint"), ("pattern", "pattern", "STRING", "string")]
+    parsed = with_json_fields(messages, "body", fields, "_cfg")
+    ours = F.col("_cfg_object") & (F.col("cfg_key") == key) & F.col("pattern").isNotNull()
+    cfg = rows_where(parsed, ours, ["seq", "received_at", "cfg_key", "pattern"])
     return versions(cfg, "cfg_key", "received_at", ["received_at", "seq"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import group_key, rows_where, rule_fields, with_payment_fields
 from eventide.operators.joins import as_of_join, broadcast_if_small, versions
 from eventide.operators.ordering import running_aggregate
-from eventide.operators.windows import event_time
+from eventide.operators.windows import LAST_MS, event_time, in_calendar
 from eventide.sources.tables import read_table
 
 # Payer running totals are scanned in buckets of this much event time.
@@ -54,7 +54,10 @@ GROUP_KEY_SQL = """(rule_id::VARCHAR || '##' || array_to_string(list_transform(s
 
 
 def payments(messages: DataFrame) -> DataFrame:
-    """Typed payments: ``offset, from_uid, to_uid, amount, rule_id, event_ms, event_time``."""
+    """Typed payments: ``offset, from_uid, to_uid, amount, rule_id, event_ms, event_time``.
+
+    A payment timed outside the years 1 to 9999 has a null ``event_time``; jobs that go by time leave it out.
+    """
     typed = with_payment_fields(messages.select("offset", "value"))
     kept = rows_where(typed, "is_payment", ["offset", "from_uid", "to_uid", "amount", "rule_id", "event_ms"])
     return kept.withColumn("event_time", event_time("event_ms"))
@@ -198,7 +201,8 @@ def trailing_risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
         *cols, amount.alias("delta"), counts.alias("dcount"),
         F.col("event_ms").alias("at_ms"), F.lit(0).alias("kind"),
     )
-    expiry = F.col("event_ms") + F.col("window_sec") * F.lit(1000)
+    # A window longer than all recorded time never ends, and must not overflow.
+    expiry = F.col("event_ms") + F.greatest(F.lit(-1), F.least(F.col("window_sec"), F.lit(LAST_MS // 1000))) * F.lit(1000)
     drops = keyed.select(
         *cols, (-amount).alias("delta"), (-counts).alias("dcount"),
         expiry.alias("at_ms"), F.lit(1).alias("kind"),
@@ -244,7 +248,7 @@ def delayed_totals(pays: DataFrame, delay_ms: int = 1_000) -> DataFrame:
     are merged into the payment rows and one running sum per payer answers
     all of them; report rows sort after payments at the same instant.
     """
-    base = pays.select("offset", F.col("from_uid").alias("payer"), "event_ms", "amount")
+    base = pays.where(in_calendar("event_ms")).select("offset", F.col("from_uid").alias("payer"), "event_ms", "amount")
     adds = base.select("offset", "payer", F.col("event_ms").alias("at_ms"), F.lit(0).alias("kind"),
                        F.col("amount").cast("bigint").alias("delta"))
     reports = base.select("offset", "payer", (F.col("event_ms") + delay_ms).alias("at_ms"), F.lit(1).alias("kind"),
@@ -276,7 +280,7 @@ def expiring_totals(pays: DataFrame, ttl_ms: int = 5_000) -> DataFrame:
     segment's start.  Both scans (previous time, then segment base) are
     bucketed per payer.
     """
-    base = pays.select("offset", F.col("from_uid").alias("payer"), "event_ms", "event_time",
+    base = pays.where(in_calendar("event_ms")).select("offset", F.col("from_uid").alias("payer"), "event_ms", "event_time",
                        F.col("amount").cast("bigint").alias("amount"))
     order = ["event_ms", "offset"]
     bucket = F.floor(F.col("event_ms") / SCAN_BUCKET_MS)
@@ -360,7 +364,7 @@ SELECT (SELECT count(*) FROM payments) AS payments,
 def event_rate(pays: DataFrame, size_ms: int = 60_000) -> DataFrame:
     """Number of payments per tumbling event-time window."""
     start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
-    counts = pays.groupBy(start.alias("ws")).agg(F.count(F.lit(1)).alias("payments"))
+    counts = pays.where(in_calendar("event_ms")).groupBy(start.alias("ws")).agg(F.count(F.lit(1)).alias("payments"))
     return counts.select(event_time("ws").alias("window_start"), "payments")
 
 

@@ -8,7 +8,7 @@ from eventide.functions.parsing import with_log_payload
 from eventide.operators.joins import as_of_join
 from eventide.operators.windows import with_tumbling_window
 from eventide.plans import actions, orders, payments, sensors, sessions, text
-from eventide.plans.logins import format_times
+from eventide.plans.logins import date_configs, format_times
 from eventide.sources.files import read_csv_table, read_directory_lines
 
 
@@ -239,3 +239,33 @@ def test_only_letters_and_quotes_mean_something_in_date_patterns(spark):
     configs = spark.sql("""SELECT 1L AS cfg_key, timestamp'2020-01-01' AS received_at, cast(null AS timestamp) AS valid_to,
                            "[yyyy] #{MM} 'T'[" AS pattern""")
     assert format_times(logins, configs).first()["formatted"] == "[2025] #{03} T["
+
+
+def test_json_text_must_be_one_object(spark):
+    one = '{"amount":1,"eventTime":1700000000000,"fromUid":"a","ruleId":1,"toUid":"b"}'
+    # Made-up messages: only the first two are one object and nothing else.
+    texts = [one, f" {one}\n", f"{one},{one}", f"{one}],[{one}", f"{one} junk", f"{one}{one}", f"[{one}]", "", None,
+             f'{one},{{"#":0}}],[', "{", "1"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "offset long, value string")
+    assert sorted(r.offset for r in payments.payments(rows).collect()) == [0, 1]
+
+
+def test_date_configs_must_be_one_object(spark):
+    good = '{"key":1,"pattern":"yyyy"}'
+    texts = [good, good + " junk", good + good, '{"key":"1","pattern":"yyyy"}', '{"key":1}']
+    rows = spark.createDataFrame([(i, "date_format", t) for i, t in enumerate(texts)], "seq long, topic string, body string")
+    assert [r.seq for r in date_configs(rows.withColumn("received_at", F.current_timestamp())).collect()] == [0]
+
+
+def test_times_and_windows_out_of_range_stop_no_job(spark):
+    t0, far = 1_700_000_000_000, 2**63 - 1
+    pays = _pay_messages(spark, [(60, t0, "u", 1, "m"), (60, far, "u", 1, "m"), (60, -far, "u", 1, "m"), (60, t0 + 1, "u", 1, "m")])
+    assert [r.event_time is None for r in pays.orderBy("offset").collect()] == [False, True, True, False]
+    rules = _rules(spark, [f"1 fromUid 100 {far} sum", f"2 fromUid 100 -{far} sum"])
+    for alerts in (payments.risk_alerts, payments.trailing_risk_alerts):
+        assert [(r.offset, r.value) for r in alerts(pays, rules).collect()] == [(3, 120)]
+    for job in (payments.delayed_totals, payments.expiring_totals):
+        assert sorted(r.offset for r in job(pays).collect()) == [0, 3]
+    assert payments.event_rate(pays).count() == 1
+    lines = spark.createDataFrame([("d", 1, far), ("d", 1, t0)], "device_id string, temperature int, ts long")
+    assert with_tumbling_window(lines, "ts", 5_000).count() == 1
