@@ -7,8 +7,9 @@ position; the right one is the only token that can stand behind the last token o
 prefix before it.  The ids are then read off the table backwards, from the end of the text.
 The time grows with the length of the text, also for a text without spaces.
 
-No piece holds a space behind another character, so a text is certainly cut before the
-space that follows a word.  Words repeat, and each worker remembers their ids.
+No piece holds a space behind another character, nor a letter next to a mark or digit.  So
+a text is certainly cut there, and the parts are encoded alone.  They repeat, and each
+worker remembers their ids.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import os
 import re
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
-import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.batches import append_columns, read_documents
@@ -35,8 +36,10 @@ class PieceCodec:
     sampling, ``decode`` its decode of a list of ids.
     """
 
-    #: Words remembered before a worker starts afresh, pairs of tokens likewise, and the longest word kept.
+    #: Words and parts remembered before a worker starts afresh, pairs and steps likewise, and the longest word kept.
     LIMIT, PAIRS, LONGEST = 300_000, 2_000_000, 64
+    #: Bits of a token id, for writing a pair of tokens as one number.
+    BITS = 24
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -53,16 +56,20 @@ class PieceCodec:
         # Pieces merge in the order of their scores; a single character is there from the start.
         self.rank = {p: -library.get_score(i) if len(p) > 1 else float("-inf") for p, i in self.pieces.items()}
         self.text = {i: p for p, i in self.pieces.items()}
+        self.plain = {p.replace(SPACE, " "): i for p, i in self.pieces.items()}
         self.halves = {i: self._last_merge(p) for p, i in self.pieces.items() if len(p) > 1}
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in self.pieces.items():
-            self.automaton.add_word(piece.replace(SPACE, " "), (len(piece), i))
-        self.automaton.make_automaton()
+        #: The automaton's states are the beginnings of pieces; a text is in the longest one that it ends with.
+        self.states = {p[:n].replace(SPACE, " ") for p in self.pieces for n in range(len(p) + 1)}
+        self.steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self.words: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.parts: dict[str, list[int]] = {}
+        self.pairs: dict[int, bool] = {}
+        # Numerals such as a raised 2 count as marks here, as pieces join them with marks.
+        numerals = "".join({c for p in self.pieces for c in p if c.isnumeric() and not c.isalpha()})
+        others = rf"\W\d_{re.escape(numerals)}"
+        self.cut = re.compile(rf" *[^{others}]+| *(?:(?! )[{others}])+| +").findall
         probe = "Ａ quick  test, ﬁne: 北京 \U0001F600 12.5\n "
-        if self.encode(probe) != library.encode(probe) or any(
-                c == SPACE and before != SPACE for p in self.pieces for before, c in zip(p, p[1:])):
+        if self.encode(probe) != library.encode(probe) or any(len(self.cut(p.replace(SPACE, " "))) > 1 for p in self.pieces):
             raise ValueError("this model needs steps that the codec does not have")
 
     def _last_merge(self, piece: str) -> tuple[int, int]:
@@ -74,6 +81,17 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return self.pieces[parts[0]], self.pieces[parts[1]]
 
+    def step(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+        """The state after a state and one more character, and the tokens that end there, the longest first."""
+        state = text
+        while state not in self.states:
+            state = state[1:]
+        ends = [(len(state) - i, self.plain[state[i:]]) for i in range(len(state)) if state[i:] in self.plain]
+        if len(self.steps) >= self.PAIRS:
+            self.steps.clear()
+        known = self.steps[text] = (state, ends)
+        return known
+
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left``: no merge ever joins them across their border.
 
@@ -81,11 +99,9 @@ class PieceCodec:
         at the border merge if their own merge comes before the next one inside either token;
         of equal merges the leftmost comes first.
         """
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= self.PAIRS:
-                self.pairs = {}
-            known = self.pairs[left, right] = self._fits(left, right)
+        if len(self.pairs) >= self.PAIRS:
+            self.pairs.clear()
+        known = self.pairs[left << self.BITS | right] = self._fits(left, right)
         return known
 
     def _fits(self, a: int, b: int) -> bool:
@@ -104,17 +120,26 @@ class PieceCodec:
                 return True
 
     def encode_part(self, part: str) -> list[int]:
-        """The ids of a part of a text that begins at a certain cut, its spaces written as spaces."""
-        last: list = [None] * (len(part) + 1)
-        sizes = [1] * (len(part) + 1)
-        pairs = self.pairs
-        for end, (size, token) in self.automaton.iter(part):
-            end += 1
-            if last[end] is None:
+        """The ids of a part of a text that begins and ends at certain cuts, its spaces written as spaces."""
+        last: list = [None]
+        sizes = [1]
+        steps, known, bits = self.steps.get, self.pairs.get, self.BITS
+        state = ""
+        for end, character in enumerate(part, 1):
+            text = state + character
+            state, ends = steps(text) or self.step(text)
+            for size, token in ends:
                 before = last[end - size]
                 # No token ends behind a character outside the vocabulary, and nothing merges with one.
-                if before is None or pairs.get((before, token)) or self.fits(before, token):
-                    last[end], sizes[end] = token, size
+                if before is None:
+                    break
+                fits = known(before << bits | token)
+                if self.fits(before, token) if fits is None else fits:
+                    break
+            else:
+                size, token = 1, None
+            last.append(token)
+            sizes.append(size)
         ids = []
         at = len(part)
         while at:
@@ -126,23 +151,37 @@ class PieceCodec:
         ids.reverse()
         return ids
 
-    def word(self, part: str) -> list[int]:
-        """As :meth:`encode_part`, remembering short parts."""
-        ids = self.encode_part(part)
-        if len(part) <= self.LONGEST:
-            if len(self.words) >= self.LIMIT:
-                self.words = {}
-            self.words[part] = ids
+    def word(self, word: str) -> list[int]:
+        """The ids of a space and a word, put together from parts with certain cuts between them."""
+        ids: list[int] = []
+        for part in self.cut(" " + word):
+            known = self.parts.get(part)
+            if known is None:
+                known = self.encode_part(part)
+                self._keep(self.parts, part, known)
+            ids += known
+        self._keep(self.words, word, ids)
         return ids
 
+    def _keep(self, known: dict, text: str, ids: list[int]) -> None:
+        if len(text) <= self.LONGEST:
+            if len(known) >= self.LIMIT:
+                known.clear()
+            known[text] = ids
+
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        ids: list[int] = []
-        get = self.words.get
-        for part in re.findall(" +[^ ]*", " " + text.replace(SPACE, " ")):
-            ids += get(part) or self.word(part)
-        return ids
+        text = text.replace(SPACE, " ")
+        # Single spaces are the rule; only a text with runs of them needs the slower way.
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            words = [word[1:] for word in re.findall(" +[^ ]*", " " + text)]
+        else:
+            words = text.split(" ")
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            ids = [self.word(word) if known is None else known for word, known in zip(words, ids)]
+        return list(chain.from_iterable(ids))
 
     def decode(self, ids: list[int]) -> str:
         data = b"".join(map(self.surfaces.__getitem__, ids))

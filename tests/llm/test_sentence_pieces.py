@@ -25,7 +25,7 @@ def test_codec_equals_the_library_on_random_texts(model):
         codec = PieceCodec(f.read())
     codec.LIMIT = codec.PAIRS = 50  # forgetting words and pairs must not change anything
     rnd = random.Random(5)
-    pieces = ["th", "ing", "A", "É", "e", "aa", "tion", "1", "--", ".", " ", "  ", "▁", "\n", "中", "\U0001F600", "ṩ", "://", "ab"]
+    pieces = ["th", "ing", "A", "É", "e", "aa", "tion", "1", "--", ".", " ", "  ", "▁", "\n", "中", "\U0001F600", "ṩ", "://", "ab", "²", ".", "٣", "ª"]
     for n in range(6000):
         if n % 2:
             text = "".join(rnd.choices(pieces, k=rnd.randint(0, 14)))
