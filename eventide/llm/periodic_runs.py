@@ -25,7 +25,7 @@ from eventide.llm.hashing import mix, span_hashes, word_bounds
 #: A run has at least so many words and so many periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 #: Texts are hashed together up to so many bytes, which bounds the memory of a task; a tile of short periods has about so many words.
-GROUP_BYTES, TILE_WORDS = 1 << 20, 4096
+GROUP_BYTES, TILE_WORDS = 1 << 18, 4096
 
 TILES = "array<struct<octave: long, at: long, first: long, borders: long, words: array<long>>>"
 FRAGMENTS = "array<struct<period: long, start: long, stop: long>>"
@@ -35,6 +35,8 @@ RUNS = "array<struct<start: long, period: long, length: long>>"
 def _tiles(texts: list[bytes]) -> list[list[tuple]]:
     """For each text the tiles that may hold a part of a run."""
     found: list[list[tuple]] = [[] for _ in texts]
+    if not texts:
+        return found
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     starts, ends = word_bounds(data)
     if not len(starts):
@@ -68,17 +70,24 @@ def _tiles(texts: list[bytes]) -> list[list[tuple]]:
     return found
 
 
-def repeat_tiles(texts) -> list[list[dict]]:
-    """The tiles of an Arrow column of texts, a group of texts at a time."""
-    out, group, size = [], [], 0
-    for text in utf8(texts):
+def _tiles_by_text(texts):
+    """The tiles of each text of an Arrow column, in order; a group of texts is hashed at a time."""
+    group, size = [], 0
+    for value in texts:
+        text = (value.as_py() or "").encode()
         if group and size + len(text) > GROUP_BYTES:
-            out += _tiles(group)
+            yield from _tiles(group)
             group, size = [], 0
         group.append(text)
         size += len(text)
-    out += _tiles(group)
-    return [[dict(zip(("octave", "at", "first", "borders", "words"), tile)) for tile in tiles] for tiles in out]
+    yield from _tiles(group)
+
+
+def repeat_tiles(texts) -> list[list[dict]]:
+    """The tiles of an Arrow column of texts as values of a column."""
+    names = ("octave", "at", "first", "borders", "words")
+    # Copies of the words let go of the arrays that they were cut from.
+    return [[dict(zip(names, (*tile[:-1], tile[-1].copy()))) for tile in tiles] for tiles in _tiles_by_text(texts)]
 
 
 def z_function(words: list) -> list[int]:
@@ -127,8 +136,10 @@ def solve_tile(octave: int, at: int, first: int, borders: int, words: list) -> l
     return found
 
 
-def _solve(*columns) -> list:
-    return [[solve_tile(*tile) for tile in zip(*[c.to_pylist() for c in columns])]]
+def _solve(octaves, at, first, borders, words) -> list:
+    places = zip(octaves.to_pylist(), at.to_pylist(), first.to_pylist(), borders.to_pylist())
+    # A tile's words become Python numbers only while it is solved.
+    return [[solve_tile(*place, words[i].as_py()) for i, place in enumerate(places)]]
 
 
 def find_runs(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -158,7 +169,7 @@ def with_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     """
     keyed = docs.drop("runs").withColumn("_text_hash", F.xxhash64(text))
     keys = [doc_id, "_text_hash"]
-    marked = append_columns(keyed, [text], "_tiled boolean", lambda texts: [[bool(t) for t in repeat_tiles(texts)]])
+    marked = append_columns(keyed, [text], "_tiled boolean", lambda texts: [[bool(t) for t in _tiles_by_text(texts)]])
     runs = find_runs(keyed, keys, text).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs")).select(
         F.col(doc_id).alias("_id"), F.col("_text_hash").alias("_hash"), "runs")
@@ -192,7 +203,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
 
     def compute(texts, runs):
         rows = []
-        for text, found in zip(utf8(texts), runs.to_pylist()):
+        for text, found in zip(texts, runs):
+            text, found = (text.as_py() or "").encode(), found.as_py()
             top = min(found, key=lambda r: (-r["length"], r["start"], r["period"]), default=None)
             best = (top["start"], top["length"], top["period"], 1000 * top["length"] // top["period"]) if top else (None,) * 4
             lines = "".join(f"{r['start']},{r['length']},{r['period']}\n" for r in found)
