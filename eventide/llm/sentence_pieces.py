@@ -72,13 +72,6 @@ class PieceCodec:
         if self.encode(probe) != library.encode(probe) or any(len(self.cut(p.replace(SPACE, " "))) > 1 for p in self.pieces):
             raise ValueError("this model needs steps that the codec does not have")
 
-    @staticmethod
-    def size(model: bytes) -> int:
-        """The number of ids of a model."""
-        import sentencepiece
-
-        return sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
-
     def _last_merge(self, piece: str) -> tuple[int, int]:
         """The two tokens whose merge completes ``piece``, found by merging its characters."""
         parts = list(piece)

@@ -13,21 +13,22 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from eventide.llm.batches import append_columns, read_documents
 from eventide.llm.bpe import byte_symbols
 from eventide.llm.graph import saved
-from eventide.llm.sentence_pieces import SPACE, PieceCodec
+from eventide.llm.sentence_pieces import SPACE
 
 #: The split pattern of byte-level vocabularies.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,20 +36,6 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 TABLE_PAIRS = 8_000_000
 
 
-def meet(short: list[int], long: list[int]) -> Iterator[tuple[int, bool]]:
-    """For each value of ``short`` the place of the first value of ``long`` not below it, and whether they are equal.
-
-    Both lists ascend, and the last value of ``long`` is not below any of ``short``.
-    """
-    at = 0
-    for value in short:
-        step = 1
-        while at + step < len(long) and long[at + step] < value:
-            step *= 2
-        at = bisect_left(long, value, at + step // 2, min(at + step, len(long) - 1))
-        yield at, long[at] == value
-
-
 def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Groups and links of two token lists over the same bytes, given where their tokens end.
 
@@ -57,12 +44,22 @@ def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]],
     """
     swap = len(ends_a) > len(ends_b)
     short, long = (ends_b, ends_a) if swap else (ends_a, ends_b)
-    groups, links, first = [], [], 0
-    for i, (at, equal) in enumerate(meet(short, long)):
-        links += [(j, i) if swap else (i, j) for j in range(first, at + 1)]
-        if equal:
-            groups.append((at + 1, i + 1) if swap else (i + 1, at + 1))
-        first = at + equal
+    groups, links = [], []
+    at = first = 0
+    last = len(long) - 1
+    for i, end in enumerate(short):
+        if long[at] < end:
+            step = 1
+            while at + step < last and long[at + step] < end:
+                step *= 2
+            at = bisect_left(long, end, at + step // 2, min(at + step, last))
+        for j in range(first, at + 1):
+            links.append((j, i) if swap else (i, j))
+        first = at
+        if long[at] == end:
+            first = at + 1
+            groups.append((first, i + 1) if swap else (i + 1, first))
+            at = min(first, last)
     return groups, links
 
 
@@ -83,23 +80,27 @@ class Aligner:
         value = {symbol: b for b, symbol in enumerate(byte_symbols())}
         ranks = {bytes(map(value.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.first = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
-        self.second = PieceCodec(pieces)
-        self.second.LIMIT = self.LIMIT // 2
+        self.second = SentencePieceProcessor(model_proto=pieces)
+        self.width = self.second.get_piece_size()
+        self.space = self.second.piece_to_id(SPACE)
         self.lengths_a = {i: len(t) for t, i in ranks.items()}
-        self.lengths_b = [len(t) for t in self.second.surfaces]
-        self.width = len(self.lengths_b)
+        self.lengths_b = [1 if self.second.is_byte(i) else len(self.second.id_to_piece(i).replace(SPACE, " ").encode())
+                          for i in range(self.width)]
+        self.names = [str(i) for i in range(max(self.width, 1 + max(self.lengths_a)))]
         self.words: dict[str, tuple] = {}
 
     def word(self, word: str) -> tuple:
-        """Numbers of tokens and groups, the groups' ids as text, and the links' id pairs, of a space and a word."""
+        """Numbers of tokens and groups, the groups' ids as text, and the links' id pairs as bytes, of a space and a word."""
         a = self.first.encode_ordinary(" " + word)
-        b = self.second.word(word)
-        ends_a = list(accumulate(map(self.lengths_a.__getitem__, a)))
-        ends_b = list(accumulate(map(self.lengths_b.__getitem__, b)))
-        groups, links = align(ends_a, ends_b)
-        starts = [(0, 0), *groups]
-        text = ";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip(starts, groups))
-        known = (len(a), len(b), len(groups), text, [a[i] * self.width + b[j] for i, j in links])
+        b = self.second.encode(word) if word else [self.space]
+        groups, links = align(list(accumulate(map(self.lengths_a.__getitem__, a))), list(accumulate(map(self.lengths_b.__getitem__, b))))
+        names_a, names_b = [[self.names[i] for i in ids] for ids in (a, b)]
+        parts = []
+        i = j = 0
+        for k, m in groups:
+            parts.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
+            i, j = k, m
+        known = (len(a), len(b), len(groups), ";".join(parts), array("q", [a[i] * self.width + b[j] for i, j in links]).tobytes())
         if len(word) <= self.LONGEST:
             if len(self.words) >= self.LIMIT:
                 self.words.clear()
@@ -109,7 +110,7 @@ class Aligner:
     def text(self, text: str) -> tuple:
         """As :meth:`word` for a whole text, with a digest in place of the groups."""
         if not text or SPACE in text:  # the pieces write this sign as a space, so their bytes differ from the text
-            return 0, 0, 0, "", []
+            return 0, 0, 0, "", b""
         # Both tokenizers cut before a space that follows other than white space.
         if re.search(r"\s ", " " + text):
             words = [part[1:] for part in re.findall(r" (?:[^ ]|(?<=\s) )*", " " + text)]
@@ -117,7 +118,7 @@ class Aligner:
             words = text.split(" ")
         rows = [known or self.word(word) for word, known in zip(words, map(self.words.get, words))]
         a, b, groups, texts, links = zip(*rows)
-        return sum(a), sum(b), sum(groups), sha256(";".join(texts).encode()).hexdigest(), list(chain.from_iterable(links))
+        return sum(a), sum(b), sum(groups), sha256(";".join(texts).encode()).hexdigest(), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -142,9 +143,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, text:
         for value in texts:
             *row, found = aligner.text(value.as_py() or "")
             counts.append(row)
-            links.append(np.array(found, np.int64))
-            lengths.append(len(found))
-        values = pa.array(np.concatenate(links) if links else np.zeros(0, np.int64))
+            links.append(found)
+            lengths.append(len(found) // 8)
+        values = pa.array(np.frombuffer(b"".join(links), np.int64))
         columns = list(zip(*counts)) if counts else [[]] * 4
         return [*columns, pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), values)]
 
@@ -192,7 +193,6 @@ def alignment_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     aligned = saved(align_tokens(read_documents(spark, data_dir).select("doc_id", "text"), *files).drop("text"), "aligned")
-    with open(files[1], "rb") as f:
-        width = PieceCodec.size(f.read())
+    width = SentencePieceProcessor(model_file=files[1]).get_piece_size()
     return score_links(aligned, saved(pair_counts(aligned, width), "pair-counts")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
