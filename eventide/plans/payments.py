@@ -136,27 +136,32 @@ def alert_value(function: str, total: str, count: str) -> Column:
     )
 
 
-def _alerts(scored: DataFrame) -> DataFrame:
+def alerts_over_limit(scored: DataFrame) -> DataFrame:
+    """The payments whose group's sum or average, from ``_sum`` and ``_cnt``, exceeds their rule's limit."""
     v = alert_value("function", "_sum", "_cnt")
     out = scored.withColumn("value", v).where(F.col("value") > F.col("limit"))
     return out.select("offset", "rule_id", "group_key", "function", "limit", "value", "event_time")
 
 
-def risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
-    """Payments whose group's running sum or average exceeds the limit of their rule version.
+def running_group_totals(keyed: DataFrame) -> DataFrame:
+    """Add ``_sum`` and ``_cnt``: each group's amount and number of payments up to and with this one.
 
-    The running total covers every earlier payment of the group in
-    ``(event time, offset)`` order, across rule versions, plus this one.  The
-    scan is split into hourly buckets per group, so a hot payer's group is
-    summed by many tasks.
+    The scan is split into hourly buckets per group, so a hot payer's group is summed by many tasks.
     """
-    keyed = rules_in_force(pays, rules)
     bucket = F.floor(F.col("event_ms") / SCAN_BUCKET_MS)
-    scored = running_aggregate(
+    return running_aggregate(
         keyed, ["group_key"], ["event_ms", "offset"], bucket,
         {"_sum": ("sum", F.col("amount").cast("bigint")), "_cnt": ("count", F.lit(1))},
     )
-    return _alerts(scored)
+
+
+def risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
+    """Payments whose group's running sum or average exceeds the limit of their rule version.
+
+    The running total covers every earlier payment of the group in
+    ``(event time, offset)`` order, across rule versions, plus this one.
+    """
+    return alerts_over_limit(running_group_totals(rules_in_force(pays, rules)))
 
 
 def payment_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +219,7 @@ def trailing_risk_alerts(pays: DataFrame, rules: DataFrame) -> DataFrame:
         {"_sum": ("sum", F.col("delta")), "_cnt": ("sum", F.col("dcount"))},
     )
     scored = scored.withColumn("_cnt", F.nullif(F.col("_cnt"), F.lit(0)))  # no average of nothing
-    return _alerts(scored.where(F.col("kind") == 0))
+    return alerts_over_limit(scored.where(F.col("kind") == 0))
 
 
 def rule_alert_trailing(spark: SparkSession, data_dir: str) -> DataFrame:

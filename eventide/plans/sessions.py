@@ -36,13 +36,26 @@ def open_sessions(events: DataFrame, size_ms: int = 5_000, delay_ms: int = 10) -
     e = arrival_watermark(e, "ts", ["seq"], position_blocks("seq", block_width(e, "seq")), delay_ms)
     e = with_tumbling_window(e, "ts", size_ms)
     kept = e.where(accepted_by_watermark("wm", "window_end_ms"))
-    kept = kept.withColumn("delta", F.when(F.col("type") == "open", F.lit(1)).otherwise(F.lit(-1)).cast("bigint"))
+    counts = count_windows(kept)
+    return counts.select("session_key", event_time("window_end_ms").alias("window_end"), "open_count")
+
+
+def count_windows(kept: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``session_key``, ``window_end_ms`` and the open sessions after each window's last signal.
+
+    ``before`` has the ``open_count`` of keys at the start, 0 for others.
+    """
+    rows = kept.select("session_key", "window_end_ms", "ts", "seq",
+                       F.when(F.col("type") == "open", F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("delta"))
+    if before is not None:
+        # The count so far is one more step, before all signals of the key.
+        first = rows.groupBy("session_key").agg(F.min("ts").alias("ts")).join(before, "session_key")
+        rows = rows.unionByName(first.select("session_key", F.lit(None).cast("bigint").alias("window_end_ms"), "ts",
+                                             F.lit(-2**63).cast("bigint").alias("seq"), F.col("open_count").alias("delta")))
     bucket = F.floor(F.col("ts") / SCAN_BUCKET_MS)
-    counted = floored_running_sum(kept, "session_key", ["ts", "seq"], "delta", bucket, "open_count")
-    last = counted.groupBy("session_key", "window_end_ms").agg(
-        F.max_by("open_count", F.struct("ts", "seq")).alias("open_count")
-    )
-    return last.select("session_key", event_time("window_end_ms").alias("window_end"), "open_count")
+    counted = floored_running_sum(rows, "session_key", ["ts", "seq"], "delta", bucket, "open_count")
+    return counted.where(F.col("window_end_ms").isNotNull()).groupBy("session_key", "window_end_ms").agg(
+        F.max_by("open_count", F.struct("ts", "seq")).alias("open_count"))
 
 
 def open_session_gauge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,70 +1,53 @@
-"""Risk alerts on a payment stream.
+"""Risk alerts on a payment stream whose rules change while it runs.
 
-Each micro-batch of payments is joined to the rule version in force at its
-event time.  The rule table is the one known when the stream starts; to take in
-later versions, restart the stream from its checkpoint.  Keyed state per group key carries the running
-``(sum, count)``.  A batch's payments of a group are applied in
-``(event time, offset)`` order as cumulative arrays, and a payment alerts
-when its group's running sum (``sum`` rules) or truncated average (``avg``
-rules) exceeds its rule's limit.  On payments ordered by event time this
-equals :func:`eventide.plans.payments.risk_alerts`.
+Every micro-batch reads the rule messages anew, so a rule written during the run applies
+from the next batch on, to payments timed after its arrival.  Running totals per rule group are Spark window
+sums over the batch, added to the totals of earlier batches.  On payments ordered by event time
+this equals :func:`eventide.plans.payments.risk_alerts`.
+
+``work_dir`` holds the rules each batch saw and the group totals, by batch id; alerts go to
+``out_dir/batch_id=<id>``.  A batch replayed after a failure writes the same alerts again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from eventide.operators.joins import as_of_join
-from eventide.plans.payments import payment_group_key
-
-OUTPUT_SCHEMA = (
-    "offset long, rule_id int, group_key string, function string, limit int, value long, event_time timestamp"
-)
-STATE_SCHEMA = "total long, cnt long"
-
-
-def _score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["event_ms", "offset"], kind="stable")
-    total, cnt = state.get if state.exists else (0, 0)
-    sums = total + np.cumsum(rows["amount"].to_numpy(dtype="int64"))
-    counts = cnt + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(sums[-1]), int(counts[-1])))
-    # integer average truncated toward zero
-    avg = np.sign(sums) * (np.abs(sums) // counts)
-    fn = rows["function"].to_numpy()
-    value = np.where(fn == "sum", sums, np.where(fn == "avg", avg, 0))
-    known = (fn == "sum") | (fn == "avg")
-    hit = known & (value > rows["limit"].to_numpy(dtype="int64"))
-    out = rows[hit]
-    if len(out):
-        yield pd.DataFrame({
-            "offset": out["offset"].to_numpy(dtype="int64"),
-            "rule_id": out["rule_id"].to_numpy(dtype="int32"),
-            "group_key": key[0],
-            "function": out["function"].to_numpy(),
-            "limit": out["limit"].to_numpy(dtype="int32"),
-            "value": value[hit].astype("int64"),
-            "event_time": pd.to_datetime(out["event_ms"], unit="ms").to_numpy(),
-        })
-
 
-def risk_alerts_stream(pays: DataFrame, rules: DataFrame) -> DataFrame:
-    """Alerts from a stream of typed payments and a static, versioned rule table."""
-    table = rules.select("rule_id", "received_at", "valid_to", "key_fields", "limit", "function")
-    keyed = as_of_join(pays, table, "rule_id", pays["event_time"], "received_at", method="broadcast")
-    scored = keyed.select(
-        "offset", "rule_id", payment_group_key().alias("group_key"), "function", "limit", "event_ms",
-        F.col("amount").cast("bigint").alias("amount"),
-    )
-    return scored.groupBy("group_key").applyInPandasWithState(
-        _score, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from eventide.plans.payments import alerts_over_limit, rule_table, rules_in_force, running_group_totals
+from eventide.streaming.batch_state import state_before, write_once, write_state
+
+TOTALS = "group_key string, total long, payments long"
+
+
+def alert_batch(pays: DataFrame, batch_id: int, control: DataFrame, out_dir: str, work_dir: str) -> None:
+    """Write the alerts of one micro-batch of typed payments, then the totals after it.
+
+    ``control`` is the control topic as it is now.
+    """
+    spark = pays.sparkSession
+    rules = rule_table(write_once(control, f"{work_dir}/control", batch_id))
+    before = state_before(spark, f"{work_dir}/totals", batch_id, ["group_key"], TOTALS)
+    scored = running_group_totals(rules_in_force(pays, rules)).join(before, "group_key", "left")
+    scored = scored.withColumns({
+        "_sum": F.col("_sum") + F.coalesce("total", F.lit(0)), "_cnt": F.col("_cnt") + F.coalesce("payments", F.lit(0)),
+    }).drop("total", "payments").persist()
+    try:
+        alerts_over_limit(scored).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        newest = F.struct("event_ms", "offset")
+        after = scored.groupBy("group_key").agg(F.max_by("_sum", newest).alias("total"), F.max_by("_cnt", newest).alias("payments"))
+        write_state(after, before, f"{work_dir}/totals", batch_id, ["group_key"])
+    finally:
+        scored.unpersist()
+
+
+def start_risk_alerts(pays: DataFrame, read_control: Callable[[], DataFrame], out_dir: str, work_dir: str,
+                      available_now: bool = True):
+    """Start the alert stream over typed payments; ``read_control`` reads the control topic as it is at the time."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        alert_batch(batch, batch_id, read_control(), out_dir, work_dir)
+
+    writer = pays.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(handle)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -332,22 +332,56 @@ def test_event_buffer_stream_matches_batch(spark, data_root, tmp_path):
     assert _rows(got) == _rows(want)
 
 
-def test_risk_alerts_stream_matches_batch_on_ordered_input(spark, data_root, tmp_path):
-    from pyspark.sql import Window
-
-    from eventide.streaming.risk_alerts import risk_alerts_stream
-
-    data_dir = os.path.join(data_root, "sf0.001")
-    typed = payments.payments(read_table(spark, data_dir, "payment_messages"))
-    rules = payments.rule_table(read_table(spark, data_dir, "control_messages"))
-    ranked = typed.withColumn("_part", F.ntile(3).over(Window.orderBy("event_ms", "offset")))
-    src = str(tmp_path / "pays")
-    for i in (1, 2, 3):
-        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
-    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(src)
-    _memory(risk_alerts_stream(stream, rules), "alerts_seen", str(tmp_path / "ck"), "append")
-    got = spark.table("alerts_seen")
-    want = payments.risk_alerts(typed, rules)
-    assert want.count() > 0
-    assert _rows(got) == _rows(want)
+def test_risk_alerts_follow_rules_written_while_the_stream_runs(spark, tmp_path):
+    from eventide.streaming.risk_alerts import alert_batch, start_risk_alerts
+
+    t0 = 1_700_000_000_000
+    control, src, out, work = (str(tmp_path / name) for name in ("control", "pays", "alerts", "work"))
+
+    def publish(seq, second, body):
+        row = spark.createDataFrame([(seq, second, "risk_rules", body)], "seq long, s long, topic string, body string")
+        row.select("seq", F.timestamp_seconds("s").alias("received_at"), "topic", "body").write.mode("append").parquet(control)
+
+    # Made-up payments of one payer, three to a batch.
+    batches = [[(3 * b + i, 50, t0 + 1000 * (3 * b + i)) for i in range(3)] for b in range(3)]
+    typed = [payments.payments(spark.createDataFrame(
+        [(o, f'{{"amount":{a},"eventTime":{t},"fromUid":"u","ruleId":1,"toUid":"m"}}') for o, a, t in rows], "offset long, value string"))
+        for rows in batches]
+    rules = ["1 fromUid 120 10 sum", "1 fromUid 10000 10 sum", "1 fromUid 400 10 sum"]
+    for b, rows in enumerate(typed):
+        publish(b, t0 // 1000 + 3 * b, rules[b])
+        rows.write.parquet(f"{src}/p{b}")
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_risk_alerts(stream, lambda: spark.read.parquet(control), out, work).awaitTermination()  # stops and restarts
+    got = _rows(spark.read.parquet(out).drop("batch_id"))
+    everything = typed[0].union(typed[1]).union(typed[2])
+    assert got == _rows(payments.risk_alerts(everything, payments.rule_table(spark.read.parquet(control))))
+    assert [r.offset for r in spark.read.parquet(out).orderBy("offset").collect()] == [2, 8]
+    # A replayed batch sees the rules and totals of its first try, also when newer rules have come since.
+    publish(9, t0 // 1000 + 6, "1 fromUid 1 10 sum")
+    alert_batch(typed[2], 2, spark.read.parquet(control), out, work)
+    assert _rows(spark.read.parquet(out).drop("batch_id")) == got
+
+
+def test_open_sessions_stream_equals_batch_after_restarts_and_replays(spark, tmp_path):
+    import random
+
+    from eventide.plans.sessions import open_sessions
+    from eventide.streaming.open_sessions import gauge_batch, start_open_sessions
+
+    rnd = random.Random(2)
+    # Made-up signals: mostly in order, some a few seconds late, some without a time or key.
+    rows = [(i, rnd.choice([1, 2, 3, None]), rnd.choice([None] + [300 * i - rnd.choice([0, 5, 400, 6000])] * 15),
+             rnd.choice(["open", "open", "close", None])) for i in range(400)]
+    schema = "seq long, session_key long, ts long, type string"
+    src, out, work = (str(tmp_path / name) for name in ("signals", "gauge", "work"))
+    parts = [spark.createDataFrame(rows[i : i + 100], schema) for i in range(0, 400, 100)]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{src}/p{i}")
+        stream = spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_open_sessions(stream, out, work).awaitTermination()  # stops and restarts
+    gauge_batch(parts[3], 3, out, work)  # a replay
+    gauge_batch(parts[0].limit(0), 4, out, work, last=True)
+    want = open_sessions(spark.createDataFrame(rows, schema))
+    assert want.count() > 50
+    assert _rows(spark.read.parquet(out).drop("batch_id")) == _rows(want)
