@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import rows_where, with_json_fields
 from eventide.operators.joins import as_of_join, versions
+from eventide.operators.ordering import running_aggregate
 from eventide.operators.patterns import next_rows, pattern_frame
-from eventide.operators.windows import event_time
+from eventide.operators.windows import event_time, in_calendar
 from eventide.sources.tables import read_table
 
 KEY = "user_id"
+SCAN_BUCKET_MS = 3_600_000
 
 
 def failure_pairs(logins: DataFrame, within_ms: int = 1_000) -> DataFrame:
@@ -60,6 +62,43 @@ def match_stages(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.create_map(F.lit("begin"), begin, F.lit("next"), nxt).alias("stages"))
 
 
+def takeovers(logins: DataFrame, within_ms: int = 1_000) -> DataFrame:
+    """Successful logins right after failures of which two neighbours lie less than ``within_ms`` apart.
+
+    Attempts are numbered by how many attempts other than failures came before them; so a
+    login shares its number with the failures directly before it.
+    """
+    rows = logins.where(in_calendar("ts") & F.col("user_id").isNotNull()).withColumn("failed", F.coalesce(F.col("type") == "fail", F.lit(False)))
+    bucket, order = F.floor(F.col("ts") / SCAN_BUCKET_MS), ["ts", "seq"]
+    rows = running_aggregate(rows, [KEY], order, bucket, {
+        "run": ("sum", (~F.col("failed")).cast("bigint")), "before": ("last", F.struct("ts", "failed"))}, inclusive=False)
+    close = F.col("failed") & F.col("before.failed") & (F.col("ts") - F.col("before.ts") < within_ms)
+    login = F.when(~F.col("failed"), F.struct("seq", "ip", "ts", "type"))
+    runs = rows.groupBy(KEY, "run").agg(
+        F.max(login).alias("login"), F.count_if("failed").alias("failures"), F.min(F.when(F.col("failed"), F.col("ts"))).alias("first_ts"),
+        F.count_distinct(F.when(F.col("failed"), F.col("ip"))).alias("fail_ips"), F.max(close).alias("burst"))
+    return runs.where((F.col("login.type") == "success") & F.col("burst")).select(
+        "login.seq", KEY, "login.ip", event_time("login.ts").alias("login_ts"), "failures",
+        event_time("first_ts").alias("first_fail_ts"), "fail_ips")
+
+
+def suspected_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins that directly follow a burst of failed attempts on the same account."""
+    return takeovers(read_table(spark, data_dir, "login_events"))
+
+
+SUSPECTED_TAKEOVERS_SQL = """
+WITH a AS (SELECT *, type IS NOT DISTINCT FROM 'fail' AS f FROM login_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+b AS (SELECT *, lag(ts) OVER w AS pts, lag(f) OVER w AS pf,
+             coalesce(sum(CASE WHEN f THEN 0 ELSE 1 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+r AS (SELECT user_id, run, count(*) AS failures, min(ts) AS first_ts, count(DISTINCT ip) AS fail_ips,
+             bool_or(coalesce(pf AND ts - pts < 1000, false)) AS burst FROM b WHERE f GROUP BY user_id, run)
+SELECT b.seq, b.user_id, b.ip, epoch_ms(b.ts) AS login_ts, failures, epoch_ms(first_ts) AS first_fail_ts, fail_ips
+FROM b JOIN r ON r.user_id = b.user_id AND r.run = b.run WHERE b.type = 'success' AND r.burst
+"""
+
+
 def login_warning(stages: DataFrame) -> DataFrame:
     """A warning record from the first row of a match's ``begin`` stage."""
     first = F.element_at(F.element_at("stages", F.lit("begin")), 1)

@@ -57,18 +57,20 @@ SELECT timezone('UTC', received_at) AS received_at, host, app_id, app_version, c
 """
 
 
-def uid_counts(lines: DataFrame) -> DataFrame:
-    """Requests per uid from lines with a complete payload; a null uid is its own row."""
-    good, _ = log_records(lines, require_end=True)
+def uid_counts(lines: DataFrame, require_end: bool = True) -> DataFrame:
+    """Requests per uid; a null uid is its own row.  ``require_end`` leaves out payloads without their end marker."""
+    good, _ = log_records(lines, require_end)
     return good.groupBy("uid").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def log_uid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log requests per uid over all lines."""
-    return uid_counts(read_table(spark, data_dir, "log_lines"))
+    """Log requests per uid over all lines that :func:`extract_log_payload` reads."""
+    return uid_counts(read_table(spark, data_dir, "log_lines"), require_end=False)
 
 
-LOG_UID_COUNTS_SQL = "WITH " + _payload_sql(True) + "SELECT uid, count(*) AS cnt FROM recs GROUP BY uid"
+_UID_COUNTS = "SELECT uid, count(*) AS cnt FROM recs GROUP BY uid"
+LOG_UID_COUNTS_SQL = "WITH " + _payload_sql(False) + _UID_COUNTS
+COMPLETE_UID_COUNTS_SQL = "WITH " + _payload_sql(True) + _UID_COUNTS
 
 
 def distinct_uids(lines: DataFrame) -> DataFrame:

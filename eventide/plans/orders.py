@@ -67,6 +67,34 @@ st AS (SELECT order_id,
 ORDER_TIMEOUT_REPORT_SQL = "WITH " + ORDER_STATUS_SQL + "SELECT * FROM st"
 
 
+def status_changes(events: DataFrame, deadline_sec: int = PAYMENT_DEADLINE_SEC) -> DataFrame:
+    """Every status an order takes as time goes by, with the moment of the change.
+
+    An order without a payment is timed out at its deadline; a payment after that corrects it to
+    ``paid_late``.  The last change of an order is its status in :func:`order_status`.
+    """
+    orders = order_status(events, deadline_sec)
+    deadline = F.col("create_ts") + F.make_interval(secs=F.lit(deadline_sec))
+    late = F.col("status").isin("timeout", "paid_late") & (F.col("pay_ts").isNull() | (F.col("pay_ts") > deadline))
+    changes = F.array_compact(F.array(
+        F.when(late, F.struct(F.lit("timeout").alias("status"), deadline.alias("changed_at"))),
+        F.when(F.col("status") != "timeout", F.struct("status", F.col("pay_ts").alias("changed_at"))),
+    ))
+    return orders.select("order_id", F.inline(changes))
+
+
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of every order's payment status."""
+    return status_changes(read_table(spark, data_dir, "order_events"))
+
+
+ORDER_STATUS_CHANGES_SQL = "WITH " + ORDER_STATUS_SQL + """
+SELECT order_id, 'timeout' AS status, create_ts + INTERVAL 60 SECOND AS changed_at FROM st
+WHERE status = 'timeout' OR (status = 'paid_late' AND pay_ts > create_ts + INTERVAL 60 SECOND)
+UNION ALL SELECT order_id, status, pay_ts FROM st WHERE status <> 'timeout'
+"""
+
+
 def counted_pays(events: DataFrame) -> DataFrame:
     """Payment rows that can be reconciled: type ``pay``, a transaction id and a time."""
     return events.where(

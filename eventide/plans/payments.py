@@ -330,6 +330,31 @@ SELECT from_uid AS payer, count(*) AS payments, sum(amount)::BIGINT AS total FRO
 """
 
 
+def daily_settlement(messages: DataFrame) -> DataFrame:
+    """Payments, amount and number of payers per merchant and day; a message sent again counts once."""
+    once = messages.groupBy("value").agg(F.min("offset").alias("offset"))
+    paid = payments(once).where(F.col("event_time").isNotNull())
+    payer = F.lower(F.trim("from_uid"))
+    per_payer = paid.groupBy(F.col("to_uid").alias("merchant"), F.to_date("event_time").alias("day"), payer.alias("payer")).agg(
+        F.count("*").alias("n"), F.sum(F.col("amount").cast("bigint")).alias("amount"))
+    return per_payer.groupBy("merchant", "day").agg(
+        F.sum("n").alias("payments"), F.sum("amount").alias("total"), F.count("*").alias("payers"))
+
+
+def merchant_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each merchant received per UTC day."""
+    return daily_settlement(read_table(spark, data_dir, "payment_messages"))
+
+
+MERCHANT_DAILY_SETTLEMENT_SQL = "WITH " + PAYMENTS_SQL.replace(
+    'SELECT "offset" AS off, value FROM payment_messages WHERE json_valid(value)',
+    'SELECT min("offset") AS off, value FROM payment_messages WHERE json_valid(value) GROUP BY value') + """
+SELECT to_uid AS merchant, epoch_ms(event_ms)::DATE AS day, count(*) AS payments, sum(amount)::BIGINT AS total,
+       count(DISTINCT lower(trim(from_uid))) AS payers
+FROM payments GROUP BY 1, 2
+"""
+
+
 # ----------------------------------------------------------------- metrics
 
 def stream_metrics(pays: DataFrame, newest: int = 500) -> DataFrame:

@@ -9,7 +9,7 @@ from oracle import compare
 
 JOBS = [
     (actions, "hot_items_top3"), (actions, "sliding_item_counts"), (actions, "late_action_routing"), (actions, "late_window_counts"),
-    (actions, "replicate_rows"),
+    (actions, "replicate_rows"), (actions, "late_action_side_output"), (actions, "late_window_updates"), (actions, "visit_sessions"),
     (sensors, "ingest_sensor_delimited"), (sensors, "default_blank_values"), (sensors, "route_outputs"),
     (sensors, "sensor_filter_like"), (sensors, "sensor_filter_compound"), (sensors, "tumbling_first"),
     (sensors, "tumbling_last"), (sensors, "tumbling_max_by"), (sensors, "tumbling_global_sum"),
@@ -18,13 +18,14 @@ JOBS = [
     (payments, "ingest_payment_json"), (payments, "rule_lookup"), (payments, "payment_risk_alerts"),
     (payments, "rule_alert_trailing"), (payments, "delayed_running_sum"), (payments, "running_sum_ttl"),
     (payments, "payer_totals_batch"), (payments, "payment_stream_metrics"), (payments, "payment_rate_per_minute"),
-    (payments, "payment_json_to_csv_topic"),
+    (payments, "payment_json_to_csv_topic"), (payments, "merchant_daily_settlement"),
     (orders, "order_timeout_report"), (orders, "payment_receipt_reconciliation"), (orders, "order_payment_audit"),
+    (orders, "order_status_changes"),
     (orders, "project_columns"), (orders, "filter_equals"), (orders, "union_all"), (orders, "connect_map"),
     (shops, "shop_order_counts"), (shops, "split_select"), (shops, "sql_over_view"),
     (text, "tokenize"), (text, "word_count"), (text, "running_word_count"), (text, "inverted_index"),
     (logs, "extract_log_payload"), (logs, "log_uid_counts"), (logs, "distinct_log_users"),
-    (logins, "failed_login_warnings"), (logins, "pattern_select"), (logins, "formatted_login_times"),
+    (logins, "failed_login_warnings"), (logins, "pattern_select"), (logins, "formatted_login_times"), (logins, "suspected_takeovers"),
     (sessions, "open_session_gauge"),
     (patterns, "pattern_not_next"), (patterns, "pattern_times"), (patterns, "pattern_followed_by"),
     (patterns, "pattern_next_times"), (patterns, "view_then_buy_matches"), (patterns, "pattern_repeat_until"),
