@@ -182,23 +182,3 @@ def with_ordinal(df: DataFrame, keys: list[str], order: list, bucket: Column, na
     """Number the rows of each key from 1 in ``order`` (a bucketed running count)."""
     out = running_aggregate(df, keys, order, bucket, {name: ("count", F.lit(1))})
     return out.withColumn(name, F.col(name).cast("bigint"))
-
-
-def attach_by_rank(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_rank: Column,
-    right_rank: str,
-    how: str = "inner",
-) -> DataFrame:
-    """Join each left row to the right row of the same key whose rank equals ``left_rank``.
-
-    With ordinals from :func:`with_ordinal` this is a skew-free ``lead`` or
-    ``lag``: the join key includes the ordinal, so one hot key spreads over
-    all partitions.  ``right`` columns should be renamed apart by the caller.
-    """
-    l = left.withColumn("_want", left_rank)
-    cond = [l[k] == right[k] for k in keys] + [l["_want"] == right[right_rank]]
-    joined = l.join(right, cond, how)
-    return joined.drop(*[right[k] for k in keys]).drop("_want")

@@ -144,14 +144,6 @@ def late_action_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("seq", event_time("window_end_ms").alias("window_end"), "status")
 
 
-def lateness_outputs(labelled: DataFrame) -> dict[str, DataFrame]:
-    """Split labelled rows into the main output and the late-data side output."""
-    return {
-        "main": labelled.where(F.col("status") != "too_late"),
-        "too_late": labelled.where(F.col("status") == "too_late"),
-    }
-
-
 LATE_ACTION_ROUTING_SQL = """
 WITH a AS (SELECT seq, ts FROM user_actions WHERE ts IS NOT NULL),
 w AS (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10 AS wm,

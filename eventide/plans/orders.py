@@ -175,11 +175,6 @@ def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     return matched.unionByName(pay_only).unionByName(receipt_only)
 
 
-def reconciliation_outputs(reconciled: DataFrame) -> dict[str, DataFrame]:
-    """Main output of matches and one side output per kind of leftover."""
-    return {s: reconciled.where(F.col("status") == s) for s in ("matched", "pay_only", "receipt_only")}
-
-
 def payment_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments matched to provider receipts, with unmatched rows of both sides."""
     pays = counted_pays(read_table(spark, data_dir, "order_events"))

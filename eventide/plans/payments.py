@@ -70,17 +70,11 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 def ingest_payment_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON payment messages as a typed table (rejects: :func:`payment_rejects`)."""
+    """JSON payment messages as a typed table."""
     p = read_payments(spark, data_dir)
     return p.select("offset", "from_uid", "to_uid", "amount", "rule_id", "event_time")
 
 
-def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that fail the payment schema, with their offset and value."""
-    typed = with_payment_fields(read_table(spark, data_dir, "payment_messages").select("offset", "value"))
-    return rows_where(typed, ~F.col("is_payment"), ["offset", "value"])
-
-
 INGEST_PAYMENT_JSON_SQL = "WITH " + PAYMENTS_SQL + """
 SELECT off AS "offset", from_uid, to_uid, amount, rule_id, epoch_ms(event_ms) AS event_time FROM payments
 """

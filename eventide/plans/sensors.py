@@ -46,16 +46,10 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ parse and route
 
 def ingest_sensor_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor lines loaded by position into typed readings (rejects: :func:`delimited_rejects`)."""
+    """Sensor lines loaded by position into typed readings."""
     return readings(spark, data_dir).select(*ARRIVAL, "device_id", "temperature", "ts")
 
 
-def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that are not readings, blank and header lines included."""
-    lines = with_sensor_fields(read_table(spark, data_dir, "sensor_lines"))
-    return rows_where(lines, ~F.col("is_reading"), [*ARRIVAL, "line"])
-
-
 INGEST_SENSOR_DELIMITED_SQL = "WITH " + READINGS_SQL + """
 SELECT file_name, line_no, device_id, temperature, ts FROM readings
 """
@@ -106,11 +100,6 @@ FROM sensor_lines l LEFT JOIN readings r USING (file_name, line_no)
 """
 
 
-def write_routes(routed: DataFrame, path: str, route: str = "route") -> None:
-    """Write every route to its own folder ``<path>/route=<name>`` in one pass over the input."""
-    routed.write.mode("append").partitionBy(route).parquet(path)
-
-
 # ------------------------------------------------------------------ filters
 
 def sensor_filter_like(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,3 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .csv(path)
     )
-
-
-def write_routes(df: DataFrame, path: str, route: str = "route") -> None:
-    """Write each route of ``df`` to its own folder ``<path>/<route>=<name>`` in one pass."""
-    df.write.mode("append").partitionBy(route).parquet(path)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventide.plans import actions, delivery, logins, logs, orders, patterns, payments, sensors, sessions, shops, text
+from eventide.plans import actions, delivery, logins, logs, orders, patterns, payments, routed, sensors, sessions, shops, text
 from oracle import compare
 
 JOBS = [
@@ -35,6 +35,8 @@ JOBS = [
     (delivery, "push_readings_to_device_lists"), (delivery, "index_text_lines"),
     (delivery, "sensor_lines_to_json_topic"), (delivery, "sensor_filter_to_csv"),
     (delivery, "inverted_index_upsert"), (delivery, "log_uid_counts_upsert"), (delivery, "resumable_payer_totals"),
+    (routed, "payments_and_rejects"), (routed, "readings_and_rejects"), (routed, "log_records_and_rejects"),
+    (routed, "lines_by_temperature"), (routed, "matches_and_leftovers"), (routed, "orders_and_timeouts"),
 ]
 
 DATASETS = ["sf0.001", "odd"]

@@ -385,3 +385,23 @@ def test_open_sessions_stream_equals_batch_after_restarts_and_replays(spark, tmp
     want = open_sessions(spark.createDataFrame(rows, schema))
     assert want.count() > 50
     assert _rows(spark.read.parquet(out).drop("batch_id")) == _rows(want)
+
+
+def test_outputs_of_a_stream_are_written_once_each(spark, tmp_path):
+    from eventide.plans.routed import reading_routes
+    from eventide.sinks.outputs import read_outputs, start_outputs, write_outputs
+
+    src, out, checkpoint = (str(tmp_path / name) for name in ("lines", "out", "checkpoint"))
+    # Made-up sensor lines; the second and fourth are no readings.
+    rows = [("f", 1, "a,41,1000"), ("f", 2, "a,x,1000"), ("f", 3, "b, 5 ,2000"), ("f", 4, "")]
+    parts = [spark.createDataFrame(rows[i : i + 2], "file_name string, line_no int, line string") for i in (0, 2)]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{src}/p{i}")
+        stream = spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_outputs(stream, reading_routes, out, checkpoint).awaitTermination()
+    write_outputs(reading_routes(parts[1]), out, 1)  # a replay
+    schema = reading_routes(parts[0]).schema
+    assert sorted(tuple(r) for r in read_outputs(spark, out, schema, "main").collect()) == [
+        ("f", 1, "a", 41, 1000, None), ("f", 3, "b", 5, 2000, None)]
+    assert sorted(r.line for r in read_outputs(spark, out, schema, "rejects").collect()) == ["", "a,x,1000"]
+    assert read_outputs(spark, out, schema).count() == 4
