@@ -27,11 +27,13 @@ def append_columns(
     inputs: list[str],
     added: str,
     compute: Callable[..., list],
+    rows: int | None = None,
 ) -> DataFrame:
     """Append the columns ``added`` (a DDL schema) to every row of ``df``.
 
     ``compute`` gets one Arrow array for each name in ``inputs`` and returns
-    one list or array for each added column.  Rows are neither moved nor
+    one list or array for each added column, for at most ``rows`` rows at a
+    time, which bounds its memory where it adds much to a row.  Rows are neither moved nor
     dropped.  An input column whose name clashes with an added one (in any
     case) is replaced by it, as ``withColumn`` would do.
     """
@@ -45,7 +47,8 @@ def append_columns(
     names = schema.fieldNames()
 
     def run(batches):
-        for batch in batches:
+        parts = batches if rows is None else (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
+        for batch in parts:
             made = compute(*[batch.column(i) for i in at])
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + arrays, names=names)

@@ -34,6 +34,8 @@ from eventide.llm.sentence_pieces import SPACE
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tasks look counts up in a table of at most so many pairs (about 100 MB); a larger one is joined.
 TABLE_PAIRS = 8_000_000
+#: Texts whose links a task holds at a time.
+ROWS = 1_000
 
 
 def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -67,7 +69,7 @@ class Aligner:
     """Aligns the tokens of a byte-level BPE vocabulary with those of a sentence-piece model."""
 
     #: Words remembered before a worker starts afresh, and the longest word kept.
-    LIMIT, LONGEST = 200_000, 64
+    LIMIT, LONGEST = 150_000, 64
 
     def __init__(self, byte_level: str, pieces: bytes):
         import tiktoken
@@ -149,7 +151,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, text:
         columns = list(zip(*counts)) if counts else [[]] * 4
         return [*columns, pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), values)]
 
-    return append_columns(docs, [text], "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>", compute)
+    return append_columns(docs, [text], "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>", compute, ROWS)
 
 
 def pair_counts(aligned: DataFrame, width: int) -> DataFrame:
@@ -178,6 +180,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, table_pairs: int = TABLE_
     shared = aligned.sparkSession.sparkContext.broadcast(columns)
 
     def compute(links):
+        _aligner.cache_clear()  # a worker that aligned texts before no longer needs its words
         pairs, n, best = shared.value
         offsets = links.offsets.to_numpy()
         at = np.searchsorted(pairs, links.values.to_numpy()[offsets[0] : offsets[-1]])
@@ -185,7 +188,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, table_pairs: int = TABLE_
         sums = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[offsets] for values in (best, n)]
         return [np.diff(offsets).astype(np.int64), *map(np.diff, sums)]
 
-    return append_columns(aligned, ["links"], "n_links long, n_best long, count_sum long", compute)
+    return append_columns(aligned, ["links"], "n_links long, n_best long, count_sum long", compute, ROWS)
 
 
 def alignment_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
