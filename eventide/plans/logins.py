@@ -27,9 +27,8 @@ def failure_pairs(logins: DataFrame, within_ms: int = 1_000) -> DataFrame:
     return n.where(F.col("is_fail") & F.col("next_is_fail") & (F.col("next_ts") - F.col("ts") < within_ms))
 
 
-def failed_login_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warning per pair of successive failed logins of a user within one second."""
-    pairs = failure_pairs(read_table(spark, data_dir, "login_events"))
+def warnings_of(pairs: DataFrame) -> DataFrame:
+    """One warning per pair of failures, timed by the second one."""
     return pairs.select(
         KEY,
         F.col("seq").alias("first_seq"),
@@ -40,6 +39,11 @@ def failed_login_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_login_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warning per pair of successive failed logins of a user within one second."""
+    return warnings_of(failure_pairs(read_table(spark, data_dir, "login_events")))
+
+
 LOGIN_FRAME_SQL = """
 f AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS ord
       FROM login_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),

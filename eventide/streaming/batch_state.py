@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.windows import FIRST_MS
+
 SPAN = 32
 
 
@@ -47,3 +49,24 @@ def write_once(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     except AnalysisException:  # no such folder yet
         rows.coalesce(1).write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def hold_back(rows: DataFrame, ts: str, batch_id: int, folder: str, delay_ms: int, last: bool = False) -> DataFrame:
+    """The rows whose turn has come, so that batches see them in the order of their times ``ts`` (epoch ms).
+
+    A row waits until a row timed more than ``delay_ms`` later has arrived; rows that come after their
+    turn, or have no time, are left out.  ``last`` lets all waiting rows through.
+    """
+    spark = rows.sparkSession
+    marks = state_before(spark, f"{folder}/marks", batch_id, ["id"], "id int, max_ts long")
+    known = marks.first()
+    timed = rows.where(F.col(ts).isNotNull())
+    if known:
+        waiting = spark.read.schema(rows.schema).parquet(f"{folder}/waiting/batch_id={batch_id - 1}")
+        timed = timed.where(F.col(ts) >= known["max_ts"] - delay_ms).unionByName(waiting)
+    newest = timed.agg(F.max(ts).alias("m")).first()["m"]
+    max_ts = max((m for m in (known and known["max_ts"], newest) if m is not None), default=FIRST_MS)
+    ready = F.lit(True) if last else F.col(ts) < max_ts - delay_ms
+    timed.where(~ready).write.mode("overwrite").parquet(f"{folder}/waiting/batch_id={batch_id}")
+    write_state(spark.createDataFrame([(0, max_ts)], "id int, max_ts long"), marks, f"{folder}/marks", batch_id, ["id"])
+    return timed.where(ready)

@@ -405,3 +405,27 @@ def test_outputs_of_a_stream_are_written_once_each(spark, tmp_path):
         ("f", 1, "a", 41, 1000, None), ("f", 3, "b", 5, 2000, None)]
     assert sorted(r.line for r in read_outputs(spark, out, schema, "rejects").collect()) == ["", "a,x,1000"]
     assert read_outputs(spark, out, schema).count() == 4
+
+
+def test_login_warnings_stream_equals_batch_on_disordered_input(spark, tmp_path):
+    import random
+
+    from eventide.plans.logins import failure_pairs, warnings_of
+    from eventide.streaming.login_warnings import start_login_warnings, warn_batch
+
+    rnd = random.Random(6)
+    # Made-up attempts, up to five seconds late, some without a user or time.
+    rows = [(i, rnd.choice(["a", "b", None]), None, rnd.choice(["fail", "fail", "success", None]),
+             rnd.choice([None] + [300 * i - rnd.randrange(5000)] * 15)) for i in range(300)]
+    schema = "seq long, user_id string, ip string, type string, ts long"
+    parts = [spark.createDataFrame(rows[i : i + 100], schema) for i in range(0, 300, 100)]
+    src, out, work = (str(tmp_path / name) for name in ("logins", "warnings", "work"))
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{src}/p{i}")
+        stream = spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(src)
+        start_login_warnings(stream, out, work).awaitTermination()  # stops and restarts
+    warn_batch(parts[2], 2, out, work)  # a replay
+    warn_batch(parts[0].limit(0), 3, out, work, last=True)
+    want = warnings_of(failure_pairs(spark.createDataFrame(rows, schema)))
+    assert want.count() > 20
+    assert _rows(spark.read.parquet(out).drop("batch_id")) == _rows(want)
