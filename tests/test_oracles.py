@@ -35,6 +35,7 @@ JOBS = [
     (delivery, "push_readings_to_device_lists"), (delivery, "index_text_lines"),
     (delivery, "sensor_lines_to_json_topic"), (delivery, "sensor_filter_to_csv"),
     (delivery, "inverted_index_upsert"), (delivery, "log_uid_counts_upsert"), (delivery, "resumable_payer_totals"),
+    (delivery, "publish_payments_as_csv"),
     (routed, "payments_and_rejects"), (routed, "readings_and_rejects"), (routed, "log_records_and_rejects"),
     (routed, "lines_by_temperature"), (routed, "matches_and_leftovers"), (routed, "orders_and_timeouts"),
 ]
