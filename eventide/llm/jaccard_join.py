@@ -1,17 +1,21 @@
 """Exact similarity join of documents by the Jaccard similarity of their word n-grams.
 
 Two sets that are similar enough share an element among the first few of each, in any
-order that all sets use (the prefix).  The join works on groups instead of documents:
+order that all sets use (the prefix).  Elements that only one set has come first and match
+nothing, then the others by how many sets have them, so passages that many documents quote
+seldom make pairs.  To count fewer elements, a fixed third of all possible elements (by
+hash) precedes the rest; a set seldom needs more for its prefix, and only these are counted.
+
+The join works on groups instead of documents:
 
 1. documents with the same set are one set, and sets with the same size and prefix one group;
-2. groups that share a prefix element are pairs, kept if their sizes allow a link;
+2. groups that share a prefix element are pairs, kept if sizes and prefixes allow a link;
 3. pairs are expanded to member sets, whose whole sets are compared.
 
-A first round compares each group only with one hub per prefix element.  That links most
-copies.  The second round compares all the rest, but only sets that the first left in
-different components, so thousands of copies of a text never meet pair by pair.
-Frequent elements come last in the order, so a passage that many documents quote seldom
-makes pairs.  The order affects the amount of work only.
+A first round compares each group only with one hub per prefix element, the group with the
+fewest elements of its own.  That links most copies.  The second round compares all the
+rest, but only sets that the first left in different components, so thousands of copies of
+a text never meet pair by pair.
 """
 
 from __future__ import annotations
@@ -19,110 +23,155 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import append_columns, read_documents, utf8
 from eventide.llm.graph import connected_components, saved
 from eventide.llm.hashing import shingle_hashes
 from eventide.operators.joins import broadcast_if_small
-from eventide.session import ship_package
 
 WORDS = 4
 PERCENT = 85
-#: Elements are counted in this many bins (a power of two) to tell the frequent ones.
-BINS = 1 << 20
-
+#: One in this many elements precedes all others in the order of prefixes.
+LEADING = 3
 
-def _bins(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
 
+def _prefix_length(n: str, percent: int) -> str:
+    """Sets that agree on fewer than ``percent`` of the larger one can't link; one element more must be shared."""
+    return f"({n} - ceil({percent} * {n} / 100) + 1)"
 
-def frequency_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """For each bin of elements how far its count lies above the mean: 0 for most, then one more per doubling.
 
-    A task reports the bins that stand out in its own part, so hardly any rows are moved.
-    """
-    ship_package(docs.sparkSession)
-
-    def count(batches):
-        total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            for value in utf8(batch.column(0)):
-                np.add.at(total, _bins(shingle_hashes(value, words)), 1)
-        used = np.flatnonzero(total > total.mean() + 3 * total.mean() ** 0.5)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([-1, *used], pa.int32()), pa.array([total.sum(), *total[used]], pa.int64())], names=["bin", "n"])
-
-    counts = saved(docs.select(text).mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")), "bins")
-    mean = (counts.where("bin = -1").agg(F.sum("n")).first()[0] or 0) / BINS
-    levels = np.zeros(BINS, np.int8)
-    high = counts.where("bin >= 0").where(F.col("n") > 1.5 * mean + 3).toArrow()  # a row per bin at most
-    if high.num_rows:
-        levels[high["bin"].to_numpy()] = 1 + np.log2(high["n"].to_numpy() / (1.5 * mean + 3)).astype(np.int8)
-    return levels
-
-
-def _signatures(docs: DataFrame, text: str, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Add ``n_shingles``, ``set_key``, ``group_key`` and ``prefix`` to each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def _signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+    """Add ``n_shingles``, ``set_key`` and ``leading``, the elements that can stand in the prefix, to each document."""
 
     def compute(texts):
-        sizes, sets, groups, prefixes = [], [], [], []
+        sizes, sets, leading = [], [], []
         for value in utf8(texts):
             own = shingle_hashes(value, words)
             n = len(own)
-            # Sets that agree on fewer than percent of the larger one can't link.
-            length = n - -(-percent * n // 100) + 1 if n else 0
-            prefix = own[np.lexsort((own, shared.value[_bins(own)]))[:length]] if n else own
+            first = own % np.uint64(LEADING) == 0
+            missing = n - -(-percent * n // 100) + 1 - int(first.sum()) if n else 0
+            chosen = own[first] if missing <= 0 else np.concatenate([own[first], own[~first][:missing]])
             sizes.append(n)
             sets.append(_digest(own))
-            groups.append(int.from_bytes(blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=8).digest(), signed=True))
-            prefixes.append(prefix.view(np.int64))
-        return sizes, sets, groups, prefixes
+            leading.append(chosen.view(np.int64))
+        return sizes, sets, leading
 
-    return append_columns(
-        docs, [text], "n_shingles long, set_key binary, group_key long, prefix array<long>", compute)
+    return append_columns(docs, [text], "n_shingles long, set_key binary, leading array<long>", compute)
 
 
 def _digest(hashes: np.ndarray) -> bytes:
     return blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
-def _may_link(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose prefixes share enough that the whole sets may be similar enough.
+def _grouped(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, ``group_key``, ``n``, ``own`` and ``prefix`` of each set that shares an element of its prefix.
 
-    Whatever two sets share lies in both prefixes or behind the end of the one that ends first.
+    ``prefix`` leaves out the ``own`` elements that no other set has.
     """
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "wanted")
-    known = rows.join(broadcast_if_small(wanted), "set_key", "left_semi").groupBy("set_key").agg(
-        F.first(F.struct(F.col("n_shingles").alias("n"), "prefix")).alias("s"))
-    known = saved(known, "prefixes")
-    left, right = (known.select(F.col("set_key").alias(k), F.col("s").alias(c)) for k, c in (("a", "x"), ("b", "y")))
-    most = f"""size(array_intersect(x.prefix, y.prefix)) + greatest(x.n - size(x.prefix), y.n - size(y.prefix))"""
-    return pairs.join(left, "a").join(right, "b").where(
-        f"({most}) * {100 + percent} >= {percent} * (x.n + y.n)").select("a", "b")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int):
-    """Those pairs (``a``, ``b``: set keys) whose whole sets are similar enough."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "wanted")
-    holders = sets.join(wanted, "set_key").select(F.col("holder").alias("_holder")).distinct()
-    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        broadcast_if_small(holders), F.expr("_id <=> _holder"), "left_semi")
+    elements = sets.select(F.explode("leading").alias("h"), "set_id")
+    common = saved(elements.groupBy("h").agg(F.count("*").alias("f")).where("f > 1"), "common")
+    shared = elements.join(common, "h").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("f", "h"))).alias("shared"))
+    sizes = sets.select("set_id", "n", F.size("leading").alias("k"))
+    prefixes = sizes.join(shared, "set_id").withColumn("own", F.expr("k - size(shared)")).where(
+        f"own < {_prefix_length('n', percent)}").select(
+        "set_id", "n", "own", F.expr(f"slice(shared.h, 1, int({_prefix_length('n', percent)} - own))").alias("prefix"))
+    # A set with an element of its own in the prefix is alone in its group.
+    key = "if(own = 0, md5(concat_ws(',', string(n), cast(prefix as array<string>))), string(set_id))"
+    return saved(prefixes.withColumn("group_key", F.expr(key)), "groups")
+
+
+def _sizes_allow(n: str, m: str, percent: int) -> Column:
+    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
+
+
+def _prefixes_allow(common: str, n: str, m: str, percent: int) -> Column:
+    """Whatever two sets share lies in both prefixes or behind the end of the one that ends first."""
+    behind = f"greatest({n} - {_prefix_length(n, percent)}, {m} - {_prefix_length(m, percent)})"
+    return F.expr(f"({common} + {behind}) * {100 + percent} >= {percent} * ({n} + {m})")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``: set ids) whose whole sets are similar enough."""
+    pairs = saved(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = saved(sets.select("set_id", "set_key", "holder").join(wanted, "set_id"), "wanted")
+    texts = docs.join(
+        broadcast_if_small(wanted.select("holder").distinct()), F.expr("doc_id <=> holder"), "left_semi").select("text")
 
     def compute(values):
         own = [shingle_hashes(value, words) for value in utf8(values)]
         return [_digest(x) for x in own], [x.view(np.int64) for x in own]
 
-    whole = append_columns(texts, ["_text"], "set_key binary, elements array<long>", compute).select("set_key", "elements")
-    whole = saved(whole.dropDuplicates(["set_key"]), "sets")
-    left = whole.select(F.col("set_key").alias("a"), F.col("elements").alias("x"))
-    right = whole.select(F.col("set_key").alias("b"), F.col("elements").alias("y"))
+    whole = append_columns(texts, ["text"], "set_key binary, elements array<long>", compute).select("set_key", "elements")
+    whole = saved(whole.join(wanted.select("set_key", "set_id"), "set_key").dropDuplicates(["set_id"]), "sets")
+    left = whole.select(F.col("set_id").alias("a"), F.col("elements").alias("x"))
+    right = whole.select(F.col("set_id").alias("b"), F.col("elements").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     linked = 100 * common >= percent * (F.size("x") + F.size("y") - common)
-    return pairs.join(left, "a").join(right, "b").where(linked).select("a", "b")
+    return saved(pairs.join(left, "a").join(right, "b").where(linked).select("a", "b"), "verified")
+
+
+def _hub_pairs(groups: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of set ids: each group's first member with that of one hub per element, and members with their group's first."""
+    hubs = postings.groupBy("h").agg(F.min(F.struct("own", "group_key", "n")).alias("hub"))
+    near = postings.join(hubs, "h").where(_sizes_allow("n", "hub.n", percent)).where("group_key <> hub.group_key").select(
+        "group_key", F.col("hub.group_key").alias("hub_key")).distinct()
+    first = groups.groupBy("group_key").agg(F.min_by(F.struct("set_id", "n", "prefix"), "set_id").alias("x"))
+    between = near.join(first, "group_key").join(
+        first.select(F.col("group_key").alias("hub_key"), F.col("x").alias("y")), "hub_key").where(
+        _prefixes_allow("size(array_intersect(x.prefix, y.prefix))", "x.n", "y.n", percent))
+    within = groups.join(first, "group_key").where("set_id <> x.set_id")
+    return between.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).union(
+        within.select("set_id", "x.set_id"))
+
+
+def _remaining_pairs(groups: DataFrame, postings: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs of set ids that may link and that ``links`` leaves in different components."""
+    member = saved(_labelled(groups.select("set_id", "group_key"), links), "labelled")
+    parts = saved(postings.drop("own").join(member.select("group_key", "component").distinct(), "group_key"), "parts")
+    main = parts.groupBy("h", "component").count().groupBy("h").agg(
+        F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
+    part = F.struct("group_key", "component", "n")
+    rest = parts.join(main.select("h", "main"), "h").where("component <> main").select("h", "main", part.alias("x"))
+    # Every element that two parts share gives one row, so the rows of a pair count what their prefixes share.
+    met = rest.join(parts.select("h", part.alias("y")), "h").where(
+        "x.component <> y.component and (y.component = main or x.component < y.component)").where(
+        _sizes_allow("x.n", "y.n", percent))
+    pairs = met.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
+        F.count("*").alias("common")).where(_prefixes_allow("common", "x.n", "y.n", percent))
+    ends = [member.select(F.col("group_key").alias(f"{end}_group"), F.col("component").alias(f"{end}_component"),
+                          F.col("set_id").alias(end)) for end in ("a", "b")]
+    return pairs.select(
+        F.col("x.group_key").alias("a_group"), F.col("x.component").alias("a_component"),
+        F.col("y.group_key").alias("b_group"), F.col("y.component").alias("b_component"),
+    ).join(ends[0], ["a_group", "a_component"]).join(ends[1], ["b_group", "b_component"]).select("a", "b")
+
+
+def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component`` to each set."""
+    found = connected_components(links).withColumnRenamed("node", "set_id")
+    return sets.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
+def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``component_id`` for each row of ``doc_id``, ``text``."""
+    signed = saved(_signatures(docs.withColumn("text_key", F.xxhash64("text")), "text", words, percent).drop("text"), "signatures")
+    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("leading").alias("leading"))
+    sets = saved(sets.withColumn("set_id", F.monotonically_increasing_id()), "distinct")
+    groups = _grouped(sets, percent)
+    postings = saved(groups.select(F.explode("prefix").alias("h"), "group_key", "n", "own").distinct(), "postings")
+    links = _verified(_hub_pairs(groups, postings, percent), sets, docs, words, percent)
+    links = links.union(_verified(_remaining_pairs(groups, postings, links, percent), sets, docs, words, percent))
+
+    labels = saved(_labelled(sets.select("set_id", "set_key", "holder"), links), "labelled")
+    smallest = labels.groupBy("component").agg(F.min("holder").alias("component_id"))
+    named = labels.join(smallest, "component").select("set_key", "component_id")
+    return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def link_similar(
@@ -136,58 +185,7 @@ def link_similar(
     their own component.  Rows that share an id are separate documents; all rows are returned.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    levels = frequency_levels(docs, "text", words)
-    rows = saved(_signatures(docs, "text", words, percent, levels).drop("text"), "signatures")
-    full = rows.where("n_shingles > 0")
-    sets = saved(full.groupBy("set_key", "group_key", "n_shingles").agg(F.min("doc_id").alias("holder")), "distinct")
-
-    # Prefix elements that more than one set has.
-    postings = full.select(F.explode("prefix").alias("h"), "set_key", "group_key", F.col("n_shingles").alias("n"))
-    short = F.xxhash64("set_key")
-    shared = postings.groupBy("h").agg(F.min(short).alias("lo"), F.max(short).alias("hi")).where("lo < hi").select("h")
-    postings = saved(postings.select("h", "group_key", "n").join(shared, "h", "left_semi").distinct(), "postings")
-
-    # First round: each group with one hub per element, by their first members; members with their group's first.
-    first = sets.groupBy("group_key").agg(F.min("set_key").alias("first"))
-    hubs = postings.groupBy("h").agg(F.min(F.struct("group_key", "n")).alias("hub"))
-    near = postings.join(hubs, "h").where(_sizes_allow("n", "hub.n", percent)).where("group_key <> hub.group_key").select(
-        "group_key", F.col("hub.group_key").alias("hub_key")).distinct()
-    pairs = near.join(first.withColumnRenamed("first", "a"), "group_key").join(
-        first.select(F.col("group_key").alias("hub_key"), F.col("first").alias("b")), "hub_key").select("a", "b")
-    inner = sets.join(first, "group_key").where("set_key <> first").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
-    check = lambda found: _verified(saved(_may_link(found, full, percent), "pairs"), sets, docs, "doc_id", "text", words, percent)
-    links = saved(check(saved(pairs.union(inner), "pairs")), "verified")
-
-    # Second round: what still lies in different components.
-    member = _labelled(sets, links)
-    parts = saved(postings.join(member.select("group_key", "component").distinct(), "group_key"), "parts")
-    main = parts.groupBy("h", "component").count().groupBy("h").agg(
-        F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1")
-    mixed = parts.join(main.select("h", "main"), "h")
-    rest = mixed.where("component <> main").select(
-        "h", "main", F.col("group_key").alias("g"), F.col("n").alias("m"), F.col("component").alias("c"))
-    cross = rest.join(parts, "h").where("component <> c and (component = main or c < component)").where(
-        _sizes_allow("n", "m", percent)).select("g", "c", "group_key", "component").distinct()
-    pairs = cross.join(member.select(F.col("group_key").alias("g"), F.col("component").alias("c"), F.col("set_key").alias("a")),
-                       ["g", "c"]).join(member.withColumnRenamed("set_key", "b"), ["group_key", "component"]).select("a", "b")
-    links = links.union(saved(check(saved(pairs, "pairs")), "verified"))
-
-    labels = _labelled(sets, links).join(sets.select("set_key", "holder"), "set_key")
-    smallest = labels.groupBy("component").agg(F.min("holder").alias("component_id"))
-    named = labels.join(smallest, "component").select("set_key", "component_id")
-    return rows.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _sizes_allow(n: str, m: str, percent: int):
-    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
-
-
-def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``set_key``, ``group_key`` and ``component`` of each distinct set."""
-    found = connected_components(links)
-    return saved(sets.join(found, sets["set_key"] == found["node"], "left").select(
-        "set_key", "group_key", F.coalesce("component", "set_key").alias("component")), "labelled")
+    return _classified(docs, words, percent).drop("text_key")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +196,15 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Drop all but the document with the smallest id of each class of near copies.
 
-    A document stays when its id is its component's; of rows that also share that id, one stays.
-    Rows with a null id always stay.
+    Rows are told apart by id and text: a row stays when its id is its component's, and a
+    row with a text of its own stays whatever becomes of others with its id.  Of rows that
+    agree in both, and of near copies under one id, all stay.  Rows with a null id always stay.
     """
-    classes = link_similar(docs, words=words, percent=percent).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(classes), "doc_id", "left_anti")
+    classes = _classified(docs.select("doc_id", "text"), words, percent).where("component_id < doc_id")
+    dropped = classes.select("doc_id", "text_key").distinct()
+    spare = "_text_key"
+    while spare in {name.lower() for name in docs.columns}:
+        spare = f"_{spare}"
+    dropped = dropped.withColumnRenamed("text_key", spare)
+    return docs.withColumn(spare, F.xxhash64("text")).join(broadcast_if_small(dropped), ["doc_id", spare], "left_anti").select(
+        *docs.columns)

@@ -60,3 +60,10 @@ def test_one_document_of_each_class_stays(spark):
                                  "doc_id long, text string, source string")
     assert {r["source"] for r in keep_one_per_class(docs).collect()} == {"b", "c", "d"}
     assert keep_one_per_class(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, "first"), (4, text, "copy"), (4, "a text of its own", "other")],
+                                 "doc_id long, text string, _text_key string")
+    assert sorted(r["_text_key"] for r in keep_one_per_class(docs).collect()) == ["first", "other"]
