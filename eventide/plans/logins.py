@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import rows_where, with_json_fields
+from eventide.operators.graph import connected_components
 from eventide.operators.joins import as_of_join, versions
 from eventide.operators.ordering import running_aggregate
 from eventide.operators.patterns import next_rows, pattern_frame
@@ -173,3 +174,34 @@ SELECT l.seq, v.pattern,
     'EEE', strftime(l.t, '%a')) AS formatted
 FROM l JOIN v ON v.received_at <= l.t AND (v.valid_to IS NULL OR l.t < v.valid_to)
 """
+
+
+def attack_groups(logins: DataFrame) -> DataFrame:
+    """Accounts connected by addresses that their failed logins share, directly or through other accounts.
+
+    Each address links its accounts to the smallest of them, so an address that attacks very many
+    accounts makes one link for each, not one per pair.  Rows without an account or an address take no part.
+    """
+    failed = logins.where("type = 'fail' and user_id is not null and ip is not null").select("user_id", "ip").distinct()
+    hubs = failed.groupBy("ip").agg(F.min("user_id").alias("hub"))
+    found = connected_components(failed.join(hubs, "ip"), "user_id", "hub").select(
+        F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    accounts = found.groupBy("group_id").agg(F.count("*").alias("accounts"))
+    addresses = hubs.join(found, hubs["hub"] == found["user_id"]).groupBy("group_id").agg(F.count("*").alias("addresses"))
+    return found.join(accounts.join(addresses, "group_id"), "group_id").select("user_id", "group_id", "accounts", "addresses")
+
+
+def login_attack_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack campaigns: groups of accounts whose failed logins came from shared addresses."""
+    return attack_groups(read_table(spark, data_dir, "login_events"))
+
+
+LOGIN_ATTACK_GROUPS_SQL = """
+WITH RECURSIVE f AS (SELECT DISTINCT user_id, ip FROM login_events WHERE type = 'fail' AND user_id IS NOT NULL AND ip IS NOT NULL),
+r AS (SELECT user_id, user_id AS seen FROM f
+      UNION SELECT r.user_id, y.user_id FROM r JOIN f x ON x.user_id = r.seen JOIN f y ON y.ip = x.ip),
+g AS (SELECT user_id, min(seen) AS group_id FROM r GROUP BY user_id)
+SELECT g.user_id, g.group_id, n.accounts, n.addresses FROM g JOIN (
+    SELECT group_id, count(DISTINCT user_id) AS accounts, count(DISTINCT ip) AS addresses FROM g JOIN f USING (user_id) GROUP BY group_id
+) n USING (group_id)
+"""

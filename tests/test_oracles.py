@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventide.plans import actions, delivery, logins, logs, orders, patterns, payments, routed, sensors, sessions, shops, text
+from eventide.plans import actions, delivery, logins, logs, orders, patterns, payments, routed, sensors, sessions, shoppers, shops, text
 from oracle import compare
 
 JOBS = [
@@ -26,6 +26,8 @@ JOBS = [
     (text, "tokenize"), (text, "word_count"), (text, "running_word_count"), (text, "inverted_index"),
     (logs, "extract_log_payload"), (logs, "log_uid_counts"), (logs, "distinct_log_users"),
     (logins, "failed_login_warnings"), (logins, "pattern_select"), (logins, "formatted_login_times"), (logins, "suspected_takeovers"),
+    (logins, "login_attack_groups"), (shoppers, "category_funnel"), (shoppers, "open_carts"), (shoppers, "items_bought_together"),
+    (shoppers, "recommended_items"), (shoppers, "user_retention"), (shoppers, "site_traffic"),
     (sessions, "open_session_gauge"),
     (patterns, "pattern_not_next"), (patterns, "pattern_times"), (patterns, "pattern_followed_by"),
     (patterns, "pattern_next_times"), (patterns, "view_then_buy_matches"), (patterns, "pattern_repeat_until"),
