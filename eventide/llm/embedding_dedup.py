@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import append_columns
-from eventide.llm.graph import connected_components, saved
+from eventide.operators.graph import connected_components, saved
 from eventide.operators.joins import broadcast_if_small
 from eventide.session import ship_package
 

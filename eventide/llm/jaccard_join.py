@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import append_columns, read_documents, utf8
-from eventide.llm.graph import connected_components, saved
 from eventide.llm.hashing import shingle_hashes
+from eventide.operators.graph import connected_components, saved
 from eventide.operators.joins import broadcast_if_small
 
 WORDS = 4

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import append_columns, read_documents, utf8
-from eventide.llm.graph import saved
 from eventide.llm.hashing import word_hashes
+from eventide.operators.graph import saved
 from eventide.session import ship_package
 
 END = np.uint64(0xE17D)

@@ -27,8 +27,8 @@ from sentencepiece import SentencePieceProcessor
 
 from eventide.llm.batches import append_columns, read_documents
 from eventide.llm.bpe import byte_symbols
-from eventide.llm.graph import saved
 from eventide.llm.sentence_pieces import SPACE
+from eventide.operators.graph import saved
 
 #: The split pattern of byte-level vocabularies.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
