@@ -34,7 +34,7 @@ from eventide.operators.joins import broadcast_if_small
 WORDS = 4
 PERCENT = 85
 #: One in this many elements precedes all others in the order of prefixes.
-LEADING = 3
+LEADING = 1
 
 
 def _prefix_length(n: str, percent: int) -> str:
