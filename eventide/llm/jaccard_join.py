@@ -3,8 +3,7 @@
 Two sets that are similar enough share an element among the first few of each, in any
 order that all sets use (the prefix).  Elements that only one set has come first and match
 nothing, then the others by how many sets have them, so passages that many documents quote
-seldom make pairs.  To count fewer elements, a fixed third of all possible elements (by
-hash) precedes the rest; a set seldom needs more for its prefix, and only these are counted.
+seldom make pairs.
 
 The join works on groups instead of documents:
 
@@ -33,8 +32,6 @@ from eventide.operators.joins import broadcast_if_small
 
 WORDS = 4
 PERCENT = 85
-#: One in this many elements precedes all others in the order of prefixes.
-LEADING = 1
 
 
 def _prefix_length(n: str, percent: int) -> str:
@@ -42,23 +39,14 @@ def _prefix_length(n: str, percent: int) -> str:
     return f"({n} - ceil({percent} * {n} / 100) + 1)"
 
 
-def _signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """Add ``n_shingles``, ``set_key`` and ``leading``, the elements that can stand in the prefix, to each document."""
+def _signatures(docs: DataFrame, text: str, words: int) -> DataFrame:
+    """Add ``n_shingles``, ``set_key`` and the set's ``elements`` to each document."""
 
     def compute(texts):
-        sizes, sets, leading = [], [], []
-        for value in utf8(texts):
-            own = shingle_hashes(value, words)
-            n = len(own)
-            first = own % np.uint64(LEADING) == 0
-            missing = n - -(-percent * n // 100) + 1 - int(first.sum()) if n else 0
-            chosen = own[first] if missing <= 0 else np.concatenate([own[first], own[~first][:missing]])
-            sizes.append(n)
-            sets.append(_digest(own))
-            leading.append(chosen.view(np.int64))
-        return sizes, sets, leading
+        own = [shingle_hashes(value, words) for value in utf8(texts)]
+        return [len(x) for x in own], [_digest(x) for x in own], [x.view(np.int64) for x in own]
 
-    return append_columns(docs, [text], "n_shingles long, set_key binary, leading array<long>", compute)
+    return append_columns(docs, [text], "n_shingles long, set_key binary, elements array<long>", compute)
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -70,12 +58,11 @@ def _grouped(sets: DataFrame, percent: int) -> DataFrame:
 
     ``prefix`` leaves out the ``own`` elements that no other set has.
     """
-    elements = sets.select(F.explode("leading").alias("h"), "set_id")
+    elements = sets.select(F.explode("elements").alias("h"), "set_id")
     common = saved(elements.groupBy("h").agg(F.count("*").alias("f")).where("f > 1"), "common")
     shared = elements.join(common, "h").groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("f", "h"))).alias("shared"))
-    sizes = sets.select("set_id", "n", F.size("leading").alias("k"))
-    prefixes = sizes.join(shared, "set_id").withColumn("own", F.expr("k - size(shared)")).where(
+    prefixes = sets.select("set_id", "n").join(shared, "set_id").withColumn("own", F.expr("n - size(shared)")).where(
         f"own < {_prefix_length('n', percent)}").select(
         "set_id", "n", "own", F.expr(f"slice(shared.h, 1, int({_prefix_length('n', percent)} - own))").alias("prefix"))
     # A set with an element of its own in the prefix is alone in its group.
@@ -93,20 +80,11 @@ def _prefixes_allow(common: str, n: str, m: str, percent: int) -> Column:
     return F.expr(f"({common} + {behind}) * {100 + percent} >= {percent} * ({n} + {m})")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (``a``, ``b``: set ids) whose whole sets are similar enough."""
     pairs = saved(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = saved(sets.select("set_id", "set_key", "holder").join(wanted, "set_id"), "wanted")
-    texts = docs.join(
-        broadcast_if_small(wanted.select("holder").distinct()), F.expr("doc_id <=> holder"), "left_semi").select("text")
-
-    def compute(values):
-        own = [shingle_hashes(value, words) for value in utf8(values)]
-        return [_digest(x) for x in own], [x.view(np.int64) for x in own]
-
-    whole = append_columns(texts, ["text"], "set_key binary, elements array<long>", compute).select("set_key", "elements")
-    whole = saved(whole.join(wanted.select("set_key", "set_id"), "set_key").dropDuplicates(["set_id"]), "sets")
+    whole = saved(sets.select("set_id", "elements").join(broadcast_if_small(wanted), "set_id", "left_semi"), "sets")
     left = whole.select(F.col("set_id").alias("a"), F.col("elements").alias("x"))
     right = whole.select(F.col("set_id").alias("b"), F.col("elements").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -158,14 +136,14 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``component_id`` for each row of ``doc_id``, ``text``."""
-    signed = saved(_signatures(docs.withColumn("text_key", F.xxhash64("text")), "text", words, percent).drop("text"), "signatures")
+    signed = saved(_signatures(docs.withColumn("text_key", F.xxhash64("text")), "text", words).drop("text"), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("leading").alias("leading"))
+        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("elements").alias("elements"))
     sets = saved(sets.withColumn("set_id", F.monotonically_increasing_id()), "distinct")
     groups = _grouped(sets, percent)
     postings = saved(groups.select(F.explode("prefix").alias("h"), "group_key", "n", "own").distinct(), "postings")
-    links = _verified(_hub_pairs(groups, postings, percent), sets, docs, words, percent)
-    links = links.union(_verified(_remaining_pairs(groups, postings, links, percent), sets, docs, words, percent))
+    links = _verified(_hub_pairs(groups, postings, percent), sets, percent)
+    links = links.union(_verified(_remaining_pairs(groups, postings, links, percent), sets, percent))
 
     labels = saved(_labelled(sets.select("set_id", "set_key", "holder"), links), "labelled")
     smallest = labels.groupBy("component").agg(F.min("holder").alias("component_id"))
