@@ -22,7 +22,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import append_columns, read_documents, utf8
@@ -40,27 +40,43 @@ def _prefix_length(n: str, percent: int) -> str:
 
 
 def _signatures(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Add ``n_shingles``, ``set_key`` and the set's ``elements`` to each document."""
+    """Add ``n_shingles`` and ``set_key``, a hash of the whole set, to each document."""
 
     def compute(texts):
         own = [shingle_hashes(value, words) for value in utf8(texts)]
-        return [len(x) for x in own], [_digest(x) for x in own], [x.view(np.int64) for x in own]
+        return [len(x) for x in own], [_digest(x) for x in own]
 
-    return append_columns(docs, [text], "n_shingles long, set_key binary, elements array<long>", compute)
+    return append_columns(docs, [text], "n_shingles long, set_key binary", compute)
 
 
 def _digest(hashes: np.ndarray) -> bytes:
     return blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
+def _elements(docs: DataFrame, owners: DataFrame, words: int) -> DataFrame:
+    """``set_id``, ``n`` and ``elements`` of each distinct set, from the text of one document that has it.
+
+    Sets take several times the room of their texts, so they are made where the texts lie.
+    """
+    wanted = broadcast_if_small(owners.select("set_id", "first.copies", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key")))
+    found = docs.join(wanted, F.expr("text_key = key and doc_id <=> id")).select("set_id", "text", "copies")
+    texts = found.where("copies = 1").union(found.where("copies > 1").dropDuplicates(["set_id"])).drop("copies")
+
+    def compute(texts):
+        return [[shingle_hashes(value, words).view(np.int64) for value in utf8(texts)]]
+
+    return append_columns(texts, ["text"], "elements array<long>", compute).select(
+        "set_id", F.size("elements").cast("long").alias("n"), "elements")
+
+
 def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id``, ``group_key``, ``n``, ``own`` and ``prefix`` of each set that shares an element of its prefix.
 
     ``prefix`` leaves out the ``own`` elements that no other set has.
     """
-    elements = sets.select(F.explode("elements").alias("h"), "set_id")
-    common = saved(elements.groupBy("h").agg(F.count("*").alias("f")).where("f > 1"), "common")
-    shared = elements.join(common, "h").groupBy("set_id").agg(
+    # Elements are counted where they lie, so that all of them move only once.
+    elements = sets.select(F.explode("elements").alias("h"), "set_id").withColumn("f", F.count("*").over(Window.partitionBy("h")))
+    shared = elements.where("f > 1").groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("f", "h"))).alias("shared"))
     prefixes = sets.select("set_id", "n").join(shared, "set_id").withColumn("own", F.expr("n - size(shared)")).where(
         f"own < {_prefix_length('n', percent)}").select(
@@ -136,16 +152,18 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``component_id`` for each row of ``doc_id``, ``text``."""
-    signed = saved(_signatures(docs.withColumn("text_key", F.xxhash64("text")), "text", words).drop("text"), "signatures")
-    sets = signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("elements").alias("elements"))
-    sets = saved(sets.withColumn("set_id", F.monotonically_increasing_id()), "distinct")
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    signed = saved(_signatures(docs, "text", words).drop("text"), "signatures")
+    owners = signed.where("n_shingles > 0").groupBy("set_key", "doc_id", "text_key").agg(F.count("*").alias("copies")).groupBy(
+        "set_key").agg(F.min("doc_id").alias("holder"), F.min(F.struct("doc_id", "text_key", "copies")).alias("first"))
+    owners = saved(owners.withColumn("set_id", F.monotonically_increasing_id()), "owners")
+    sets = saved(_elements(docs, owners, words), "distinct")
     groups = _grouped(sets, percent)
     postings = saved(groups.select(F.explode("prefix").alias("h"), "group_key", "n", "own").distinct(), "postings")
     links = _verified(_hub_pairs(groups, postings, percent), sets, percent)
     links = links.union(_verified(_remaining_pairs(groups, postings, links, percent), sets, percent))
 
-    labels = saved(_labelled(sets.select("set_id", "set_key", "holder"), links), "labelled")
+    labels = saved(_labelled(owners.select("set_id", "set_key", "holder"), links), "labelled")
     smallest = labels.groupBy("component").agg(F.min("holder").alias("component_id"))
     named = labels.join(smallest, "component").select("set_key", "component_id")
     return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left").select(

@@ -67,3 +67,11 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     docs = spark.createDataFrame([(1, text, "first"), (4, text, "copy"), (4, "a text of its own", "other")],
                                  "doc_id long, text string, _text_key string")
     assert sorted(r["_text_key"] for r in keep_one_per_class(docs).collect()) == ["first", "other"]
+
+
+def test_repeated_rows_and_missing_ids_share_one_set(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, text), (None, text), (3, text), (3, text), (8, text + " end"), (9, "other"), (9, "other"), (None, "alone")]
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in got) == [
+        (0, 1, 0), (0, 47, 3), (0, 47, 3), (3, 47, 3), (3, 47, 3), (8, 48, 3), (9, 1, 9), (9, 1, 9)]
