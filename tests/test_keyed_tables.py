@@ -1,5 +1,8 @@
 """Tables whose rows are replaced by key and that every executor can reach."""
 
+import json
+from datetime import datetime
+
 from eventide.plans import delivery
 from eventide.sinks.jdbc import embedded_derby_url
 from eventide.sources.tables import SCHEMAS
@@ -28,3 +31,19 @@ def test_word_index_replaces_counts_by_word_and_file(spark, tmp_path):
     url = embedded_derby_url(str(tmp_path / "db"))
     for _ in range(2):
         assert _rows(delivery.inverted_index_upsert(spark, str(tmp_path), url)) == _rows(got)
+
+
+def test_uid_counts_replace_counts_by_uid_and_null_is_one_key(spark, tmp_path):
+    path = str(tmp_path / "counts")
+
+    def log(*payloads):
+        # log lines made up for the test
+        lines = [json.dumps({"content": f"GET requestParam :{json.dumps(p)}, response :ok"}) for p in payloads]
+        _write(spark, tmp_path, "log_lines", [(datetime(2024, 1, 1), "host", line) for line in lines])
+        return delivery.log_uid_counts_upsert(spark, str(tmp_path), path=path)
+
+    assert _rows(log({"uid": "u1"}, {"uid": "u2"}, {})) == [("u1", 1), ("u2", 1), (None, 1)]
+    assert _rows(log({"uid": "u1"}, {})) == [("u1", 2), ("u2", 1), (None, 2)]
+    url = embedded_derby_url(str(tmp_path / "db"))
+    for _ in range(2):
+        assert _rows(delivery.log_uid_counts_upsert(spark, str(tmp_path), url)) == [("u1", 2), ("u2", 1), (None, 2)]
