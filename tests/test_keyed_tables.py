@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 from eventide.plans import delivery
+from eventide.sinks.files import read_upserted, upsert_files
 from eventide.sinks.jdbc import embedded_derby_url
 from eventide.sources.tables import SCHEMAS
 
@@ -47,3 +48,25 @@ def test_uid_counts_replace_counts_by_uid_and_null_is_one_key(spark, tmp_path):
     url = embedded_derby_url(str(tmp_path / "db"))
     for _ in range(2):
         assert _rows(delivery.log_uid_counts_upsert(spark, str(tmp_path), url)) == [("u1", 2), ("u2", 1), (None, 2)]
+
+
+def test_payer_totals_resume_from_their_checkpoint(spark, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def pay(*payments):
+        rows = [(offset, 0, datetime(2024, 1, 1), None, json.dumps(
+            {"amount": amount, "ruleId": 1, "eventTime": 1000, "fromUid": payer, "toUid": "shop"})) for offset, payer, amount in payments]
+        _write(spark, tmp_path, "payment_messages", rows)
+
+    pay((0, "a", 5), (1, "b", 7))
+    assert _rows(delivery.resumable_payer_totals(spark, str(tmp_path), checkpoint=checkpoint)) == [("a", 1, 5), ("b", 1, 7)]
+    pay((2, "a", 10))
+    for _ in range(2):
+        assert _rows(delivery.resumable_payer_totals(spark, str(tmp_path), checkpoint=checkpoint)) == [("a", 2, 15), ("b", 1, 7)]
+
+
+def test_a_batch_written_again_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "totals")
+    for number, total in ((0, 5), (1, 8), (1, 8), (0, 5)):
+        upsert_files(spark.createDataFrame([("a", total)], "payer string, total long"), path, number)
+    assert _rows(read_upserted(spark, path, ["payer"])) == [("a", 8)]
