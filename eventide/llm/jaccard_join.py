@@ -5,6 +5,9 @@ order that all sets use (the prefix).  Elements that only one set has come first
 nothing, then the others by how many sets have them, so passages that many documents quote
 seldom make pairs.
 
+Most texts have no near copy, and a part of their elements is enough to show it: two similar
+sets have few elements that the other lacks.  Only sets that may have a partner are compared.
+
 The join works on groups instead of documents:
 
 1. documents with the same set are one set, and sets with the same size and prefix one group;
@@ -19,6 +22,7 @@ a text never meet pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -39,22 +43,28 @@ def _prefix_length(n: str, percent: int) -> str:
     return f"({n} - ceil({percent} * {n} / 100) + 1)"
 
 
-def _signatures(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Add ``n_shingles`` and ``set_key``, a hash of the whole set, to each document."""
+def _signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+    """Add ``n_shingles``, ``n_low`` (those among the low elements) and ``set_key``, a hash of the whole set, to each document."""
 
     def compute(texts):
         own = [shingle_hashes(value, words) for value in utf8(texts)]
-        return [len(x) for x in own], [_digest(x) for x in own]
+        return [len(x) for x in own], [len(_low(x, percent)) for x in own], [_digest(x) for x in own]
+
+    return append_columns(docs, [text], "n_shingles long, n_low long, set_key binary", compute)
 
-    return append_columns(docs, [text], "n_shingles long, set_key binary", compute)
+
+def _low(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """The elements with low hashes, about twice as many as a set may have that a similar one lacks."""
+    share = min(100, 2 * (100 - percent))
+    return hashes[: np.searchsorted(hashes, np.uint64(share * ((1 << 64) - 1) // 100), "right")]
 
 
 def _digest(hashes: np.ndarray) -> bytes:
     return blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
-def _elements(docs: DataFrame, owners: DataFrame, words: int) -> DataFrame:
-    """``set_id``, ``n`` and ``elements`` of each distinct set, from the text of one document that has it.
+def _elements(docs: DataFrame, owners: DataFrame, words: int, part: Callable[[np.ndarray], np.ndarray] = lambda x: x) -> DataFrame:
+    """``set_id``, ``n`` and ``elements`` (or a ``part`` of them) of each distinct set, from the text of one document that has it.
 
     Sets take several times the room of their texts, so they are made where the texts lie.
     """
@@ -63,12 +73,24 @@ def _elements(docs: DataFrame, owners: DataFrame, words: int) -> DataFrame:
     texts = found.where("copies = 1").union(found.where("copies > 1").dropDuplicates(["set_id"])).drop("copies")
 
     def compute(texts):
-        return [[shingle_hashes(value, words).view(np.int64) for value in utf8(texts)]]
+        return [[part(shingle_hashes(value, words)).view(np.int64) for value in utf8(texts)]]
 
     return append_columns(texts, ["text"], "elements array<long>", compute).select(
         "set_id", F.size("elements").cast("long").alias("n"), "elements")
 
 
+def _with_partners(docs: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sets that may have a similar one, as far as their low elements tell.
+
+    A set with more elements of its own than two similar sets differ by has no partner.
+    """
+    low = _elements(docs, owners, words, lambda hashes: _low(hashes, percent)).select(F.explode("elements").alias("h"), "set_id")
+    shared = low.withColumn("f", F.count("*").over(Window.partitionBy("h"))).where("f > 1").groupBy("set_id").agg(
+        F.count("*").alias("n_shared"))
+    return saved(owners.join(shared, "set_id", "left").where(
+        f"n_low - coalesce(n_shared, 0) < {_prefix_length('n_shingles', percent)}").drop("n_shared"), "partners")
+
+
 def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id``, ``group_key``, ``n``, ``own`` and ``prefix`` of each set that shares an element of its prefix.
 
@@ -153,11 +175,12 @@ def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and ``component_id`` for each row of ``doc_id``, ``text``."""
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    signed = saved(_signatures(docs, "text", words).drop("text"), "signatures")
-    owners = signed.where("n_shingles > 0").groupBy("set_key", "doc_id", "text_key").agg(F.count("*").alias("copies")).groupBy(
-        "set_key").agg(F.min("doc_id").alias("holder"), F.min(F.struct("doc_id", "text_key", "copies")).alias("first"))
+    signed = saved(_signatures(docs, "text", words, percent).drop("text"), "signatures")
+    owners = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles", "n_low", "doc_id", "text_key").agg(F.count("*").alias("copies")).groupBy(
+        "set_key").agg(F.min("doc_id").alias("holder"), F.min(F.struct("doc_id", "text_key", "copies")).alias("first"),
+                       F.first("n_shingles").alias("n_shingles"), F.first("n_low").alias("n_low"))
     owners = saved(owners.withColumn("set_id", F.monotonically_increasing_id()), "owners")
-    sets = saved(_elements(docs, owners, words), "distinct")
+    sets = saved(_elements(docs, _with_partners(docs, owners, words, percent), words), "distinct")
     groups = _grouped(sets, percent)
     postings = saved(groups.select(F.explode("prefix").alias("h"), "group_key", "n", "own").distinct(), "postings")
     links = _verified(_hub_pairs(groups, postings, percent), sets, percent)

@@ -1,9 +1,11 @@
 """The similarity join and connected components against all-pairs searches."""
 
 import random
+from pathlib import Path
 
-from eventide.operators.graph import connected_components
 from eventide.llm.jaccard_join import keep_one_per_class, link_similar
+from eventide.operators.graph import connected_components
+from eventide.session import scratch_path
 
 
 def components(nodes, links):
@@ -75,3 +77,15 @@ def test_repeated_rows_and_missing_ids_share_one_set(spark):
     got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in got) == [
         (0, 1, 0), (0, 47, 3), (0, 47, 3), (3, 47, 3), (3, 47, 3), (8, 48, 3), (9, 1, 9), (9, 1, 9)]
+
+
+def test_texts_without_near_copies_leave_no_sets_in_files(spark):
+    rnd = random.Random(5)
+    docs = [(i, " ".join(f"{rnd.randrange(1 << 12):x}" for _ in range(1000))) for i in range(300)]
+    docs.append((300, docs[7][1] + " end"))
+    folder = Path(scratch_path(spark, "x").removeprefix("file:")).parent
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    got = {r["doc_id"]: r["component_id"] for r in link_similar(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(300)} | {300: 7}
+    assert size() - before < sum(len(text) for _, text in docs) / 2
